@@ -111,8 +111,12 @@ def run_ticket_load(
 
 
 def read_tickets(spark: SparkSession, path: str) -> DataFrame:
-    """A processed ticket table written by these jobs, in canonical column order."""
-    df = spark.read.parquet(path)
+    """A processed ticket table written by these jobs, in canonical column order.
+
+    Schemas are merged across files: partitions rewritten by a merge carry
+    change columns that older partitions lack (NULL there).
+    """
+    df = spark.read.option("mergeSchema", "true").parquet(path)
     cols = [c for c in TICKET_COLUMNS if c in df.columns] + [c for c in df.columns if c not in TICKET_COLUMNS]
     return df.select(*cols)
 
