@@ -63,3 +63,16 @@ def cast_step(c: Column, target_type: str) -> Column:
     if t == "timestamp":
         return parse_utc_timestamp(c)
     return c.try_cast(t)
+
+
+# Date layouts accepted by the format standardiser, tried in this order.
+STANDARD_DATE_FORMATS = ["yyyy-MM-dd", "MM/dd/yyyy", "MMM dd, yyyy", "yyyy-MM-dd'T'HH:mm:ss"]
+
+
+def parse_date_formats(c: Column, formats: list[str] | None = None) -> Column:
+    """Trimmed text read with the first layout that matches the whole value, else NULL.
+
+    Month names match in any case.
+    """
+    text = F.regexp_replace(c, r"^[\s\u00A0]+|[\s\u00A0]+$", "")
+    return F.coalesce(*[F.try_to_date(text, fmt) for fmt in (formats or STANDARD_DATE_FORMATS)])

@@ -13,6 +13,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from tankline.functions.parsing import parse_date_formats, parse_money
+from tankline.functions.text import squeeze_all_space, title_case
 from tankline.operators.gates import rejection_reasons
 from tankline.operators.transform import add_audit_columns, gates_of, standardize, transform
 from tankline.plans import DEFAULT_AS_OF, table_path
@@ -170,3 +172,18 @@ def ticket_quarantine(spark: SparkSession, tables_dir: str, as_of: datetime = DE
     write_parquet(annotated, base, partition_by=["is_valid"])
     return spark.read.parquet(base).select(
         *TICKET_COLUMNS, "rejection_reasons", F.col("is_valid").cast("boolean").alias("is_valid"))
+
+
+def standardize_formats(feed: DataFrame) -> DataFrame:
+    """Raw feed text normalised: mixed date layouts, currency-formatted amounts, name case."""
+    return feed.select(
+        "ticket_num", "txn_id",
+        parse_date_formats(F.col("txn_date")).alias("txn_date_std"),
+        parse_money(F.col("amt"), 18, 2).alias("amount_std"),
+        parse_money(F.col("qty"), 18, 4).alias("quantity_std"),
+        title_case(squeeze_all_space(F.col("cust_name"))).alias("customer_name_std"))
+
+
+def ticket_standardize_formats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every feed row with its date, amount, quantity and customer name standardised."""
+    return standardize_formats(read_feed(spark, table_path(tables_dir, "ticket_feed")))
