@@ -7,7 +7,6 @@ from datetime import date, datetime, timezone
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tankline.functions.parsing import parse_utc_timestamp
 from tankline.functions.tickets import normalise_port
 from tankline.operators.monitor import breakdowns, threshold_alerts
 from tankline.operators.transform import as_utc
@@ -158,7 +157,3 @@ def late_arrival_report(spark: SparkSession, tables_dir: str, late_days: int = 7
                 F.max(lag).alias("max_lag_days"),
                 F.count_if(F.col("update_date").isNull()).alias("unparsable_rows")))
 
-
-# Parsed update time of a raw feed row, shared by the feed-side jobs.
-def feed_updated_at(c=F.col("updated")):
-    return parse_utc_timestamp(c)
