@@ -19,7 +19,7 @@ from tankline.operators.gates import rejection_reasons
 from tankline.operators.transform import add_audit_columns, gates_of, standardize, transform
 from tankline.plans import DEFAULT_AS_OF, table_path
 from tankline.session import scratch_path
-from tankline.sources.files import scan_spec
+from tankline.sources.files import scan_spec, spread_small_input
 from tankline.sources.sinks import write_parquet
 from tankline.specs import load_spec
 
@@ -42,7 +42,7 @@ def read_feed(spark: SparkSession, feed_path: str, spec: dict | None = None,
               partition_filter: dict | None = None) -> DataFrame:
     """The raw feed with its declared schema, optionally filtered on landing partitions."""
     spec = spec or ticket_spec()
-    return scan_spec(spark, feed_path, spec["extract"], partition_filter)
+    return spread_small_input(scan_spec(spark, feed_path, spec["extract"], partition_filter))
 
 
 def standardized_tickets(feed: DataFrame, spec: dict | None = None) -> DataFrame:
@@ -112,13 +112,14 @@ def run_ticket_load(
     }
 
 
-def read_tickets(spark: SparkSession, path: str) -> DataFrame:
+def read_tickets(spark: SparkSession, path: str, merge_schema: bool = True) -> DataFrame:
     """A processed ticket table written by these jobs, in canonical column order.
 
-    Schemas are merged across files: partitions rewritten by a merge carry
-    change columns that older partitions lack (NULL there).
+    Schemas are merged across files by default: partitions rewritten by a
+    merge carry change columns that older partitions lack (NULL there). A
+    table written by one load has one schema and can skip the footer merge.
     """
-    df = spark.read.option("mergeSchema", "true").parquet(path)
+    df = spark.read.option("mergeSchema", str(merge_schema).lower()).parquet(path)
     cols = [c for c in TICKET_COLUMNS if c in df.columns] + [c for c in df.columns if c not in TICKET_COLUMNS]
     return df.select(*cols)
 
@@ -130,7 +131,7 @@ def ticket_batch_load(spark: SparkSession, tables_dir: str, as_of: datetime = DE
     """Full load of the feed into a fresh partitioned target; returns the target as written."""
     target = scratch_path(spark, "ticket_batch_load")
     run_ticket_load(spark, table_path(tables_dir, "ticket_feed"), target, as_of)
-    return read_tickets(spark, target)
+    return read_tickets(spark, target, merge_schema=False)
 
 
 def load_run_metrics(spark: SparkSession, tables_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:

@@ -199,7 +199,7 @@ def ticket_full_refresh(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_O
     """Rebuild the processed table from the whole feed; one row per line, newest version."""
     target = scratch_path(spark, "ticket_target")
     run_full_refresh(spark, read_feed(spark, table_path(tables_dir, "ticket_feed")), target, as_of)
-    return read_tickets(spark, target)
+    return read_tickets(spark, target, merge_schema=False)
 
 
 def ticket_backfill_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
