@@ -48,16 +48,17 @@ def deduplicate(df: DataFrame) -> DataFrame:
 def latest_per_key(df: DataFrame, keys: list[str], order_by: str | Column) -> DataFrame:
     """One row per key: the one with the greatest ``order_by``; NULL orders last.
 
-    Implemented as a ``max_by`` aggregation over whole-row structs, which is
-    partially aggregated per task (skew-safe) rather than a window that would
-    sort every key's rows in one task.
+    Rows tied on ``order_by`` are broken by the whole row (greatest first,
+    NULL fields lowest), so reruns pick the same row. Implemented as a ``max``
+    aggregation over (order, row) structs, which combines partially on each
+    task (skew-safe) rather than a window that sorts every key's rows in one
+    task.
     """
     order = F.col(order_by) if isinstance(order_by, str) else order_by
-    cols = df.columns
-    ordering = F.struct(order.isNotNull().alias("present"), order.alias("value"))
-    row = F.struct(*[F.col(c) for c in cols])
-    picked = df.groupBy(*[F.col(k).alias(f"__k_{k}") for k in keys]).agg(F.max_by(row, ordering).alias("__row"))
-    return picked.select("__row.*")
+    row = F.struct(*[F.col(c) for c in df.columns])
+    ranked = F.struct(order.isNotNull().alias("present"), order.alias("value"), row.alias("row"))
+    picked = df.groupBy(*[F.col(k).alias(f"__k_{k}") for k in keys]).agg(F.max(ranked).alias("__best"))
+    return picked.select("__best.row.*")
 
 
 def upsert(target: DataFrame, batch: DataFrame, keys: list[str]) -> DataFrame:

@@ -2,9 +2,25 @@
 
 from tankline.plans.ticket_sql import AS_OF_LITERAL, TICKET_BATCH_SQL
 
-_NEWEST = """SELECT * EXCLUDE (rn) FROM (
-  SELECT *, row_number() OVER (PARTITION BY ticket_id, transaction_id ORDER BY updated_at DESC NULLS LAST) AS rn
-  FROM {src}) WHERE rn = 1"""
+# Columns of a processed ticket row, in table order (ties between versions break on them).
+_TICKET_COLUMNS = ["ticket_id", "transaction_id", "transaction_date", "transaction_time", "carrier_id",
+                   "carrier_name", "vessel_id", "vessel_name", "origin_port", "destination_port", "fuel_type",
+                   "quantity", "quantity_unit", "price_per_unit", "total_amount", "currency", "transaction_status",
+                   "customer_id", "customer_name", "contract_number", "loading_date", "discharge_date", "updated_at",
+                   "total_amount_calculated", "total_amount_usd", "year", "month", "day", "etl_timestamp",
+                   "etl_batch_id"]
+_FEED_COLUMNS = ["ticket_num", "txn_id", "txn_date", "txn_time", "carrier_code", "carrier", "vessel_code", "vessel",
+                 "origin", "dest", "fuel", "qty", "qty_unit", "price", "amt", "curr", "status", "cust_id",
+                 "cust_name", "contract", "load_date", "discharge_date", "updated", "year", "month", "day"]
+
+
+def _desc(cols):
+    return ", ".join(f"{c} DESC NULLS LAST" for c in cols)
+
+
+_NEWEST = ("SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY ticket_id, transaction_id "
+           "ORDER BY updated_at DESC NULLS LAST, " + _desc(_TICKET_COLUMNS).replace("{", "{{").replace("}", "}}")
+           + ") AS rn FROM {src}) WHERE rn = 1")
 _SAME_KEY = ("x.ticket_id IS NOT DISTINCT FROM t.ticket_id "
              "AND x.transaction_id IS NOT DISTINCT FROM t.transaction_id")
 
@@ -51,9 +67,9 @@ UNION ALL BY NAME SELECT n.*, {AS_OF_LITERAL} AS cdc_timestamp, 'UPSERT' AS cdc_
 
 TICKET_DEDUPLICATE_SQL = "SELECT DISTINCT * FROM ticket_feed"
 
-TICKET_LATEST_VERSION_SQL = """
+TICKET_LATEST_VERSION_SQL = f"""
 SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY ticket_num, txn_id
-  ORDER BY TRY_CAST(updated AS TIMESTAMP) DESC NULLS LAST) AS rn FROM ticket_feed) WHERE rn = 1
+  ORDER BY TRY_CAST(updated AS TIMESTAMP) DESC NULLS LAST, {_desc(_FEED_COLUMNS)}) AS rn FROM ticket_feed) WHERE rn = 1
 """
 
 _COMPARED = ["transaction_date", "carrier_id", "vessel_id", "origin_port", "destination_port", "fuel_type",
