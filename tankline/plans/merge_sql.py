@@ -107,3 +107,16 @@ TICKET_MASTER_GATE_SQL = f"""
 SELECT * FROM ({TICKET_BATCH_SQL}) b
 WHERE carrier_id IN (SELECT carrier_id FROM carrier_master) AND vessel_id IN (SELECT vessel_id FROM vessel_master)
 """
+
+# The processed table after merging the whole gated feed: per feed line the newest of the table's and
+# the feed's versions (the feed's on a tie); lines absent from the feed keep their rows.
+TICKET_STREAM_UPSERT_SQL = f"""
+WITH g AS ({TICKET_BATCH_SQL}),
+k AS (SELECT DISTINCT ticket_id, transaction_id FROM g),
+c AS (SELECT *, 1 AS src FROM g
+      UNION ALL BY NAME SELECT *, 0 AS src FROM ticket_loaded t WHERE EXISTS (SELECT 1 FROM k x WHERE {_SAME_KEY})),
+w AS (SELECT * EXCLUDE (rn, src) FROM (SELECT *, row_number() OVER (PARTITION BY ticket_id, transaction_id
+        ORDER BY updated_at DESC NULLS LAST, src DESC, {_desc(_TICKET_COLUMNS)}) AS rn FROM c) WHERE rn = 1)
+SELECT * FROM ticket_loaded t WHERE NOT EXISTS (SELECT 1 FROM k x WHERE {_SAME_KEY})
+UNION ALL BY NAME SELECT * FROM w
+"""

@@ -45,21 +45,34 @@ def run_until_done(query: StreamingQuery) -> None:
 
 
 def upsert_newest(spark: SparkSession, rows: DataFrame, target_path: str) -> dict:
-    """Merge rows into the target: per line the newest version wins; on a tie the incoming row.
+    """Merge rows into the target so each incoming line ends with exactly one row, its newest version.
 
-    Idempotent: replaying a batch finds its rows already in place and
-    rewrites them unchanged, so at-least-once delivery is safe.
+    The target's rows of the incoming lines compete with the incoming rows:
+    the greatest ``updated_at`` wins, an incoming row wins a tie, and the
+    winner replaces every target row of its line. Lines not in the batch are
+    untouched. Replaying a batch rewrites the same rows, so at-least-once
+    delivery is safe, and the result does not depend on how the stream is cut.
     """
-    batch = M.latest_per_key(rows, LINE_KEY, VERSION_COLUMN)
+    incoming = rows.withColumn("__src", F.lit(1))
     if not M.path_exists(spark, target_path):
-        write_parquet(batch, target_path, partition_by=PARTITION_COLUMNS, partition_overwrite="dynamic")
+        winners = M.latest_per_key(incoming, LINE_KEY, _version_then_source()).drop("__src")
+        write_parquet(winners, target_path, partition_by=PARTITION_COLUMNS, partition_overwrite="dynamic")
         return {"status": "success"}
     target = spark.read.option("mergeSchema", "true").parquet(target_path)
-    batch = M.not_older_than_target(target, batch, LINE_KEY, VERSION_COLUMN)
-    report = M.replace_partitions(spark, target_path, target, batch, LINE_KEY, PARTITION_COLUMNS)
+    keys = incoming.select(*[F.col(k).alias(f"__b_{k}") for k in LINE_KEY]).distinct()
+    current = (target.join(keys, M.key_condition(target, keys, LINE_KEY, "__b_"), "left_semi")
+               .withColumn("__src", F.lit(0)))
+    candidates = current.unionByName(incoming.select(*current.columns))
+    winners = M.latest_per_key(candidates, LINE_KEY, _version_then_source()).drop("__src")
+    report = M.replace_partitions(spark, target_path, target, winners, LINE_KEY, PARTITION_COLUMNS)
     return {"status": report.status, "rows_processed": report.rows_processed}
 
 
+def _version_then_source():
+    v = F.col(VERSION_COLUMN)
+    return F.struct(v.isNotNull().alias("present"), v.alias("version"), F.col("__src").alias("incoming"))
+
+
 def stream_upsert(spark: SparkSession, feed: DataFrame, target_path: str, checkpoint: str,
                   as_of: datetime = DEFAULT_AS_OF) -> None:
     """Keep the processed table current from a feed stream; each micro-batch is gated and merged."""
