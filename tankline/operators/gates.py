@@ -64,8 +64,19 @@ def build_gates(gates: list[dict]) -> list[Gate]:
     return [build_gate(g) for g in expand_gates(gates)]
 
 
-def apply_gates(df: DataFrame, gates: list[dict]) -> DataFrame:
-    """Keep rows whose every gate predicate is TRUE, as one filter."""
+def apply_gates(df: DataFrame, gates: list[dict], reference_tables: dict | None = None) -> DataFrame:
+    """Keep rows whose every gate predicate is TRUE, as one filter.
+
+    ``referential_integrity`` gates (key must exist in a master table) run as
+    semi joins against the tables supplied by name in ``reference_tables``.
+    """
+    for g in gates:
+        if g.get("type") == "referential_integrity":
+            ref = (reference_tables or {}).get(g["check_table"])
+            if ref is None:
+                raise SpecError(f"master table {g['check_table']!r} not supplied")
+            df = gate_foreign_key(df, ref, g["foreign_key"], g.get("reference_key"))
+    gates = [g for g in gates if g.get("type") != "referential_integrity"]
     built = build_gates(gates)
     if not built:
         return df

@@ -187,3 +187,29 @@ def transform(df: DataFrame, spec: dict, as_of: datetime) -> DataFrame:
 
 def gates_of(spec: dict) -> list[dict]:
     return list(spec.get("gates") or spec.get("data_quality_rules") or [])
+
+
+STANDARDIZE_KINDS = ("date", "currency", "name")
+
+
+def standardize_formats(df: DataFrame, column: str, kind: str, formats: list[str] | None = None,
+                        precision: int = 18, scale: int = 2, output: str | None = None) -> DataFrame:
+    """Normalise one column: mixed date layouts, currency-formatted amounts, or name case.
+
+    ``date`` tries each layout in ``formats`` (first whole-value match wins);
+    ``currency`` strips white space, '$' and ',' and reads DECIMAL(precision,
+    scale); ``name`` collapses any white space and title-cases each word.
+    """
+    from tankline.functions.parsing import parse_date_formats, parse_money
+    from tankline.functions.text import squeeze_all_space, title_case
+
+    c = F.col(column)
+    if kind == "date":
+        out = parse_date_formats(c, formats)
+    elif kind == "currency":
+        out = parse_money(c, precision, scale)
+    elif kind == "name":
+        out = title_case(squeeze_all_space(c))
+    else:
+        raise SpecError(f"unknown standardisation kind {kind!r}")
+    return df.withColumn(output or column, out)

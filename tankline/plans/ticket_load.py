@@ -13,10 +13,9 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tankline.functions.parsing import parse_date_formats, parse_money
-from tankline.functions.text import squeeze_all_space, title_case
 from tankline.operators.gates import rejection_reasons
 from tankline.operators.transform import add_audit_columns, gates_of, standardize, transform
+from tankline.operators.transform import standardize_formats as standardize_column
 from tankline.plans import DEFAULT_AS_OF, table_path
 from tankline.session import scratch_path
 from tankline.sources.files import scan_spec, spread_small_input
@@ -177,12 +176,12 @@ def ticket_quarantine(spark: SparkSession, tables_dir: str, as_of: datetime = DE
 
 def standardize_formats(feed: DataFrame) -> DataFrame:
     """Raw feed text normalised: mixed date layouts, currency-formatted amounts, name case."""
-    return feed.select(
-        "ticket_num", "txn_id",
-        parse_date_formats(F.col("txn_date")).alias("txn_date_std"),
-        parse_money(F.col("amt"), 18, 2).alias("amount_std"),
-        parse_money(F.col("qty"), 18, 4).alias("quantity_std"),
-        title_case(squeeze_all_space(F.col("cust_name"))).alias("customer_name_std"))
+    out = feed
+    for column, kind, scale, name in (("txn_date", "date", 0, "txn_date_std"), ("amt", "currency", 2, "amount_std"),
+                                      ("qty", "currency", 4, "quantity_std"),
+                                      ("cust_name", "name", 0, "customer_name_std")):
+        out = standardize_column(out, column, kind, scale=scale, output=name)
+    return out.select("ticket_num", "txn_id", "txn_date_std", "amount_std", "quantity_std", "customer_name_std")
 
 
 def ticket_standardize_formats(spark: SparkSession, tables_dir: str) -> DataFrame:
