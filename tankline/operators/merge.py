@@ -97,24 +97,26 @@ def detect_changes(old: DataFrame, new: DataFrame, keys: list[str], compare: lis
     """One row per key on either side labelled inserted, deleted, updated or unchanged.
 
     A key is updated when any old row with it differs from the new row in a
-    compared column (NULL equal to NULL). One full outer join on the keys,
-    then one aggregation per key.
+    compared column (NULL equal to NULL). Both sides are unioned and grouped
+    once by key: the smallest and largest old value tuples and the new tuple
+    decide the label. Grouping combines partially on each task, so a key
+    holding a large share of rows does not overload one task as a full outer
+    join would.
     """
-    o = old.select(*[F.col(k).alias(f"__o_{k}") for k in keys],
-                   F.struct(*compare).alias("__o_vals"), F.lit(True).alias("__o_here"))
-    n = new.select(*[F.col(k).alias(f"__n_{k}") for k in keys],
-                   F.struct(*compare).alias("__n_vals"), F.lit(True).alias("__n_here"))
-    cond = reduce(lambda a, b: a & b, [o[f"__o_{k}"].eqNullSafe(n[f"__n_{k}"]) for k in keys])
-    j = o.join(n, cond, "full_outer")
-    key_cols = [F.when(F.col("__o_here"), F.col(f"__o_{k}")).otherwise(F.col(f"__n_{k}")).alias(k) for k in keys]
-    differs = F.col("__o_here") & F.col("__n_here") & ~F.col("__o_vals").eqNullSafe(F.col("__n_vals"))
-    per_key = j.select(*key_cols, F.coalesce("__o_here", F.lit(False)).alias("in_old"),
-                       F.coalesce("__n_here", F.lit(False)).alias("in_new"),
-                       F.coalesce(differs, F.lit(False)).alias("differs")).groupBy(*keys).agg(
-        F.max("in_old").alias("in_old"), F.max("in_new").alias("in_new"), F.max("differs").alias("differs"))
-    label = (F.when(~F.col("in_old"), "inserted").when(~F.col("in_new"), "deleted")
-             .when(F.col("differs"), "updated").otherwise("unchanged"))
-    return per_key.select(*keys, label.alias("change_type"))
+    o = old.select(*keys, F.struct(*compare).alias("__vals"), F.lit(True).alias("__is_old"))
+    n = new.select(*keys, F.struct(*compare).alias("__vals"), F.lit(False).alias("__is_old"))
+    is_old = F.col("__is_old")
+    g = o.unionByName(n).groupBy(*keys).agg(
+        F.max(is_old.cast("int")).alias("__in_old"), F.max((~is_old).cast("int")).alias("__in_new"),
+        F.min(F.when(is_old, F.col("__vals"))).alias("__old_min"),
+        F.max(F.when(is_old, F.col("__vals"))).alias("__old_max"),
+        F.min(F.when(~is_old, F.col("__vals"))).alias("__new_min"),
+        F.max(F.when(~is_old, F.col("__vals"))).alias("__new_max"))
+    same = (F.col("__old_min").eqNullSafe(F.col("__new_min")) & F.col("__old_max").eqNullSafe(F.col("__new_min"))
+            & F.col("__new_min").eqNullSafe(F.col("__new_max")))
+    label = (F.when(F.col("__in_old") == 0, "inserted").when(F.col("__in_new") == 0, "deleted")
+             .when(~same, "updated").otherwise("unchanged"))
+    return g.select(*keys, label.alias("change_type"))
 
 
 def reconcile(source: DataFrame, target: DataFrame, keys: list[str], measure: str, compare: list[str]) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tankline.functions.tickets import normalise_port
+from tankline.operators.aggregate import agg_with_distinct
 from tankline.operators.monitor import breakdowns, threshold_alerts
 from tankline.operators.transform import as_utc
 from tankline.plans import DEFAULT_AS_OF, read_table
@@ -66,12 +67,14 @@ def carrier_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Aggregation happens before the join, so only one row per carrier meets the
     master table; Spark broadcasts whichever side its size estimate allows.
+    Distinct tickets and vessels are counted skew-safely (a carrier may hold a
+    third of all lines).
     """
     t = _tickets(spark, tables_dir).where(F.col("carrier_id").isNotNull())
-    per = t.groupBy("carrier_id").agg(
-        F.count(F.lit(1)).alias("lines"), F.count_distinct("ticket_id").alias("tickets"),
-        F.count_distinct("vessel_id").alias("vessels"), F.sum("total_amount_usd").alias("total_usd"),
-        F.min("transaction_date").alias("first_date"), F.max("transaction_date").alias("last_date"))
+    per = agg_with_distinct(t, ["carrier_id"], [
+        F.count(F.lit(1)).alias("lines"), F.sum("total_amount_usd").alias("total_usd"),
+        F.min("transaction_date").alias("first_date"), F.max("transaction_date").alias("last_date")],
+        {"tickets": "ticket_id", "vessels": "vessel_id"})
     master = read_table(spark, tables_dir, "carrier_master").select(
         "carrier_id", "carrier_name", "active", F.lit(True).alias("__hit"))
     share = F.col("lines") / F.sum("lines").over(Window.partitionBy()) * 100.0
