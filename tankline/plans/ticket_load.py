@@ -112,7 +112,11 @@ def run_ticket_load(
     }
 
 
-def read_tickets(spark: SparkSession, path: str, merge_schema: bool = True) -> DataFrame:
+CHANGE_COLUMNS = {"cdc_timestamp": "timestamp", "cdc_operation": "string"}
+
+
+def read_tickets(spark: SparkSession, path: str, merge_schema: bool = True,
+                 change_columns: bool = False) -> DataFrame:
     """A processed ticket table written by these jobs, in canonical column order.
 
     Schemas are merged across files by default: partitions rewritten by a
@@ -120,6 +124,9 @@ def read_tickets(spark: SparkSession, path: str, merge_schema: bool = True) -> D
     table written by one load has one schema and can skip the footer merge.
     """
     df = spark.read.option("mergeSchema", str(merge_schema).lower()).parquet(path)
+    if change_columns:
+        # A target no merge has written to yet has no change columns: they are NULL for its rows.
+        df = df.withColumns({c: F.lit(None).cast(t) for c, t in CHANGE_COLUMNS.items() if c not in df.columns})
     cols = [c for c in TICKET_COLUMNS if c in df.columns] + [c for c in df.columns if c not in TICKET_COLUMNS]
     return df.select(*cols)
 
