@@ -163,3 +163,35 @@ def test_row_local_suite_scans_once(spark, sf):
     plan = results._jdf.queryExecution().executedPlan().toString()
     assert plan.count("FileScan parquet") == 1
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def _scan_nodes(df):
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return [line for line in plan.splitlines() if "FileScan parquet" in line]
+
+
+def test_mark_filter_reaches_the_scan(spark, sf):
+    from tankline.plans.ticket_quality import incremental_validation
+
+    scans = _scan_nodes(incremental_validation(spark, sf))
+    assert scans and all("PushedFilters: [IsNotNull(updated_at), GreaterThan(updated_at" in s for s in scans)
+
+
+def test_landing_filter_reaches_the_scan(spark, sf):
+    from tankline.plans import table_path
+    from tankline.sources.files import scan_spec
+    from tankline.specs import load_spec
+
+    df = scan_spec(spark, table_path(sf, "record_feed"), load_spec("record_pipeline")["extract"])
+    scans = _scan_nodes(df)
+    assert any("EqualTo(year,2024)" in s and "EqualTo(month,1)" in s for s in scans)
+
+
+def test_scan_reads_only_needed_columns(spark, sf):
+    from tankline.plans.ticket_monitoring import monitor_totals
+
+    scans = _scan_nodes(monitor_totals(spark, sf))
+    assert scans
+    for s in scans:
+        read_schema = s[s.index("ReadSchema:"):]
+        assert "carrier_id" in read_schema and "contract_number" not in read_schema and "etl_batch_id" not in read_schema
