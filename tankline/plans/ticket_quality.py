@@ -169,19 +169,24 @@ def quality_scorecard(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF,
 
 
 def quality_threshold_check(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """Compare the suite's row pass rate and failed rows with the declared limits."""
+    """Compare the suite's row pass rate and failed rows with the declared limits.
+
+    With ``alert_on_warning`` set in the spec, a failed warning rule also
+    raises the alert; otherwise only the two limits do.
+    """
     limits = load_spec("ticket_quality_rules")["quality_thresholds"]
-    summary = ticket_suite_summary(spark, tables_dir, as_of)
+    df = read_table(spark, tables_dir, "ticket_loaded")
+    results, summary = ticket_suite(as_of).evaluate(df)
+    warnings = results.agg(F.count_if(~F.col("passed") & (F.col("severity") == "warning")).alias("failed_warnings"))
     min_rate, max_failed = float(limits["overall_pass_rate"]), int(limits["max_failed_records"])
-    alert_on_warning = bool(limits.get("alert_on_warning", False))
-    out = summary.select(
+    on_warning = F.lit(bool(limits.get("alert_on_warning", False)))
+    out = summary.crossJoin(warnings).select(
         "row_pass_rate", "failed_rows",
         F.lit(min_rate).alias("min_pass_rate"), F.lit(max_failed).cast("bigint").alias("max_failed_records"),
         (F.col("row_pass_rate") >= min_rate).alias("pass_rate_ok"),
-        (F.col("failed_rows") <= max_failed).alias("failed_records_ok"))
-    # The ticket suite has no warning rules, so alert_on_warning cannot add an alert here.
-    del alert_on_warning
-    return out.withColumn("alert", ~F.col("pass_rate_ok") | ~F.col("failed_records_ok"))
+        (F.col("failed_rows") <= max_failed).alias("failed_records_ok"), "failed_warnings")
+    alert = ~F.col("pass_rate_ok") | ~F.col("failed_records_ok") | (on_warning & (F.col("failed_warnings") > 0))
+    return out.withColumn("alert", alert).drop("failed_warnings")
 
 
 GRAINS = ("day", "week", "month")
@@ -264,16 +269,29 @@ def ticket_quality_report(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS
     report_dir = report_dir or scratch_path(spark, "quality_report")
     df = read_table(spark, tables_dir, "ticket_loaded")
     suite = ticket_suite(as_of)
-    results, summary = suite.evaluate(df)
-    counts_row = results.orderBy("rule_position").collect()  # one row per rule: bounded
+    ann = suite.annotate(df)
+    counts = suite.counts(ann).collect()[0]  # one row: every rule's failures from a single pass
+    n, failed_rows = counts["total_count"], counts["failed_rows"]
+    rule_rows = []
+    for i, (rule, flag) in enumerate(zip(ann.rules, ann.flags)):
+        failed = counts[flag]
+        rate = 100.0 if n == 0 else (n - failed) / n * 100.0
+        message = ann.errors.get(i) or f"{rule.name}: {failed} of {n} rows failed ({rate:.2f}% pass)"
+        rule_rows.append((run_id, rule.name, rule.severity, "PASSED" if failed == 0 else "FAILED", failed, n, rate,
+                          message))
     rules_df = spark.createDataFrame(
-        [(run_id, r.rule_name, r.severity, "PASSED" if r.passed else "FAILED", r.failed_count,
-          r.total_count, r.pass_rate,
-          r.message or f"{r.rule_name}: {r.failed_count} of {r.total_count} rows failed "
-                       f"({r.pass_rate:.2f}% pass)") for r in counts_row],
-        "run_id string, rule_name string, severity string, status string, failed_count bigint, "
-        "total_count bigint, pass_rate double, message string")
-    summary_df = summary.select("*", F.lit(run_id).alias("run_id"), F.lit(as_utc(as_of)).alias("as_of"))
+        rule_rows, "run_id string, rule_name string, severity string, status string, failed_count bigint, "
+                   "total_count bigint, pass_rate double, message string")
+    total_failed = sum(r[4] for r in rule_rows)
+    passed_rules = sum(1 for r in rule_rows if r[3] == "PASSED")
+    suite_passed = all(r[3] == "PASSED" or r[2] != "error" for r in rule_rows) and not ann.errors
+    summary_df = spark.createDataFrame(
+        [(len(rule_rows), passed_rules, len(rule_rows) - passed_rules, n, total_failed,
+          100.0 if n == 0 else (n - total_failed) / n * 100.0, failed_rows,
+          100.0 if n == 0 else (n - failed_rows) / n * 100.0, suite_passed, as_utc(as_of), run_id)],
+        "total_rules int, passed_rules int, failed_rules int, total_records bigint, total_failed bigint, "
+        "overall_pass_rate double, failed_rows bigint, row_pass_rate double, suite_passed boolean, "
+        "as_of timestamp, run_id string")
     for name, frame in (("summary", summary_df), ("rules", rules_df)):
         (frame.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("run_id").parquet(f"{report_dir}/{name}"))

@@ -195,3 +195,18 @@ def test_scan_reads_only_needed_columns(spark, sf):
     for s in scans:
         read_schema = s[s.index("ReadSchema:"):]
         assert "carrier_id" in read_schema and "contract_number" not in read_schema and "etl_batch_id" not in read_schema
+
+
+def test_quality_report_rerun_replaces_its_run(spark, sf):
+    from tankline.plans.ticket_quality import ticket_quality_report, ticket_rule_results
+    from tankline.session import scratch_path
+
+    where = scratch_path(spark, "report")
+    first = ticket_quality_report(spark, sf, run_id="r1", report_dir=where).collect()
+    ticket_quality_report(spark, sf, run_id="r2", report_dir=where)
+    ticket_quality_report(spark, sf, run_id="r1", report_dir=where)
+    rules = spark.read.parquet(f"{where}/rules")
+    assert rules.count() == 30 and spark.read.parquet(f"{where}/summary").count() == 2
+    expected = {r["rule_name"]: r["failed_count"] for r in ticket_rule_results(spark, sf).collect()}
+    assert {r["rule_name"]: r["failed_count"] for r in first} == expected
+    assert spark.read.option("header", "true").csv(f"{where}/csv/rules/run_id=r1").count() == 15
