@@ -173,13 +173,18 @@ def replace_partitions(spark: SparkSession, target_path: str, target: DataFrame,
     batch = batch.select(*[c for c in target.columns if c in batch.columns],
                          *[c for c in batch.columns if c not in target.columns])
     batch_keys = batch.select(*[F.col(k).alias(f"__b_{k}") for k in keys]).distinct()
-    replaced = target.join(batch_keys, key_condition(target, batch_keys, keys, "__b_"), "left_semi")
+    # One pass over the target's key and partition columns: per partition, its rows and how many
+    # of them the batch replaces. Only partitions with replaced rows are kept (a small table).
+    marked = target.select(*partition_by, *keys).join(
+        batch_keys.withColumn("__hit", F.lit(True)), key_condition(target, batch_keys, keys, "__b_"), "left")
+    t = (marked.groupBy(*[F.col(c).alias(f"__t_{c}") for c in partition_by])
+         .agg(F.count(F.lit(1)).alias("t"), F.count_if(F.col("__hit").isNotNull()).alias("r"))
+         .where(F.col("r") > 0))
     b = batch.groupBy(*[F.col(c).alias(f"__b_{c}") for c in partition_by]).agg(F.count(F.lit(1)).alias("b"))
-    r = replaced.groupBy(*[F.col(c).alias(f"__r_{c}") for c in partition_by]).agg(F.count(F.lit(1)).alias("r"))
-    on = reduce(lambda x, y: x & y, [b[f"__b_{c}"].eqNullSafe(r[f"__r_{c}"]) for c in partition_by])
-    per_part = b.join(r, on, "full_outer").select(
-        *[F.when(F.col("b").isNotNull(), F.col(f"__b_{c}")).otherwise(F.col(f"__r_{c}")).alias(c)
-          for c in partition_by], "b", "r")
+    on = reduce(lambda x, y: x & y, [b[f"__b_{c}"].eqNullSafe(t[f"__t_{c}"]) for c in partition_by])
+    per_part = b.join(t, on, "full_outer").select(
+        *[F.when(F.col("b").isNotNull(), F.col(f"__b_{c}")).otherwise(F.col(f"__t_{c}")).alias(c)
+          for c in partition_by], "b", "r", "t")
     stats = per_part.collect()  # one row per touched partition: bounded by the partition count
     if not stats:
         return MergeReport("no_changes")
@@ -189,11 +194,7 @@ def replace_partitions(spark: SparkSession, target_path: str, target: DataFrame,
                              "left_semi")
     kept = in_touched.join(batch_keys, key_condition(in_touched, batch_keys, keys, "__b_"), "left_anti")
     new_content = kept.unionByName(batch, allowMissingColumns=True)
-    counts = target.join(F.broadcast(touched), [target[c].eqNullSafe(touched[c]) for c in partition_by],
-                         "left_semi").groupBy(*partition_by).agg(F.count(F.lit(1)).alias("t")).collect()
-    t_count = {tuple(r[c] for c in partition_by): r["t"] for r in counts}
-    emptied = [tuple(r[c] for c in partition_by) for r in stats
-               if not r["b"] and r["r"] and t_count.get(tuple(r[c] for c in partition_by)) == r["r"]]
+    emptied = [tuple(r[c] for c in partition_by) for r in stats if not r["b"] and r["r"] and r["t"] == r["r"]]
     write_parquet(new_content, target_path, mode="overwrite", partition_by=partition_by,
                   compression=compression, partition_overwrite="dynamic")
     schema = target.drop(*partition_by).schema
