@@ -13,7 +13,6 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tankline.operators.aggregate import agg_with_distinct
 from tankline.operators.gates import rejection_reasons
 from tankline.operators.transform import add_audit_columns, gates_of, standardize, transform
 from tankline.operators.transform import standardize_formats as standardize_column
@@ -155,17 +154,20 @@ def load_run_metrics(spark: SparkSession, tables_dir: str, as_of: datetime = DEF
 def fuel_year_summary(spark: SparkSession, tables_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """Valid lines, tickets, USD value and barrels per year and fuel type.
 
-    The distinct ticket count de-duplicates (year, fuel, ticket) first, so a
-    fuel type holding a third of all lines is still spread over many tasks.
+    Lines are first grouped per (year, fuel, ticket) and then rolled up, so
+    the distinct ticket count needs no per-group set and a fuel type holding
+    a third of all lines is still spread over many tasks; both steps combine
+    partially before their shuffles and the feed is transformed once.
     """
     rows = ticket_rows(read_feed(spark, table_path(tables_dir, "ticket_feed")), as_of)
-    out = agg_with_distinct(rows, ["year", "fuel_type"], [
-        F.count(F.lit(1)).alias("lines"),
-        F.sum("total_amount_usd").cast("decimal(38,4)").alias("total_usd"),
-        F.coalesce(F.sum(F.when(F.col("quantity_unit") == "Barrels", F.col("quantity"))),
-                   F.lit(0)).cast("decimal(38,4)").alias("quantity_barrels"),
-    ], {"tickets": "ticket_id"})
-    return out.select("year", "fuel_type", "lines", "tickets", "total_usd", "quantity_barrels")
+    barrels = F.when(F.col("quantity_unit") == "Barrels", F.col("quantity"))
+    per_ticket = rows.groupBy("year", "fuel_type", "ticket_id").agg(
+        F.count(F.lit(1)).alias("lines"), F.sum("total_amount_usd").alias("usd"), F.sum(barrels).alias("bbl"))
+    return per_ticket.groupBy("year", "fuel_type").agg(
+        F.sum("lines").alias("lines"),
+        F.count("ticket_id").alias("tickets"),
+        F.sum("usd").cast("decimal(38,4)").alias("total_usd"),
+        F.coalesce(F.sum("bbl"), F.lit(0)).cast("decimal(38,4)").alias("quantity_barrels"))
 
 
 def ticket_quarantine(spark: SparkSession, tables_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:

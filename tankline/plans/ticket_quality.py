@@ -124,8 +124,8 @@ def failed_sample(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF, lim
     """The first ``limit`` failing rows by key and update time, with the rules they fail.
 
     The limit comes from the declared reporting spec (1000). Ordering with a
-    limit runs as a per-partition top-k merged on the driver side of the plan,
-    so no task sorts the whole table.
+    limit runs as a per-partition top-k followed by one small merge of those
+    candidates, so no task sorts the whole table.
     """
     if limit is None:
         limit = int(load_spec("ticket_quality_rules")["reporting"]["max_failed_records_in_report"])
