@@ -110,6 +110,19 @@ def stream_quarantine(spark: SparkSession, feed: DataFrame, output_dir: str, che
     run_until_done(q)
 
 
+def quarantine_output_schema(spark: SparkSession):
+    """Schema of both quarantine-stream sinks (derived from the spec, no data read)."""
+    empty = spark.createDataFrame([], ticket_spec()["extract"]["schema"])
+    return quarantine_rows(empty).withColumn("batch_id", F.lit(0).cast("bigint")).schema
+
+
+def read_quarantine_outputs(spark: SparkSession, output_dir: str) -> tuple[DataFrame, DataFrame]:
+    """(loadable rows, quarantined rows) written by ``stream_quarantine``; an empty sink reads as no rows."""
+    schema = quarantine_output_schema(spark)
+    return tuple(spark.read.schema(schema).parquet(f"{output_dir}/{name}") if M.path_exists(
+        spark, f"{output_dir}/{name}") else spark.createDataFrame([], schema) for name in ("load", "quarantine"))
+
+
 # ---------------------------------------------------------------- windowed aggregates
 
 

@@ -57,7 +57,11 @@ CASES = [
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_job_matches_restatement(spark, sf, duck, job, sql):
-    assert_same_rows(job(spark, sf), duck, sql)
+    df = job(spark, sf)
+    assert_same_rows(df, duck, sql)
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    for python_node in ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas"):
+        assert python_node not in plan
 
 
 def test_approx_distinct_within_tolerance(spark, sf, duck):
