@@ -58,6 +58,32 @@ def run_ticket_incremental(
     overlap_hours: float = 0,
     merge_mode: str = "upsert",
     only_newer: bool = False,
+    raise_errors: bool = True,
+) -> dict:
+    """Run one incremental ticket load and report it.
+
+    Returns status ``success``, ``no_changes`` or ``failed`` with row counts.
+    A failure leaves the target as it was (writes are staged); it is
+    re-raised after being reported unless ``raise_errors`` is False.
+    """
+    try:
+        return _incremental_load(spark, feed, target_path, as_of, lookback_hours, overlap_hours, merge_mode,
+                                 only_newer)
+    except Exception as exc:
+        if raise_errors:
+            raise
+        return {"status": "failed", "rows_processed": 0, "error": f"{exc.__class__.__name__}: {exc}"}
+
+
+def _incremental_load(
+    spark: SparkSession,
+    feed: DataFrame,
+    target_path: str,
+    as_of: datetime,
+    lookback_hours: float,
+    overlap_hours: float,
+    merge_mode: str,
+    only_newer: bool,
 ) -> dict:
     """Merge feed changes newer than the target's high-water mark into the target.
 

@@ -54,3 +54,15 @@ def test_rerunning_a_date_changes_nothing(spark):
     again = replay_daily_loads(spark, feed.where(F.col("day") <= 3), target)
     assert all(r["status"] == "no_changes" for r in again)
     assert rows_of_spark(read_target(spark, target)) == before
+
+
+def test_unreadable_target_is_reported_not_replaced(spark, tmp_path):
+    from tankline.plans.ticket_merge import run_ticket_incremental
+
+    target = tmp_path / "target"
+    target.mkdir()
+    junk = target / "part-00000.parquet"
+    junk.write_bytes(b"not parquet")  # made-up corrupt file for the test
+    report = run_ticket_incremental(spark, _feed(spark), str(target), raise_errors=False)
+    assert report["status"] == "failed"
+    assert junk.read_bytes() == b"not parquet"
