@@ -186,13 +186,42 @@ class RuleSuite:
                 "row_pass_rate", pass_rate(F.col("total_records"), F.col("failed_rows")))
         return agg
 
+    def summary_from_counts(self, annotated: Annotated, counts: DataFrame) -> DataFrame:
+        """The one-row summary computed from the counts row itself (no second pass)."""
+        flags = annotated.flags
+        failed = [F.col(f) for f in flags]
+        errors = set(annotated.errors)
+        n_rules = len(flags)
+        passed_rules = sum(((c == 0).cast("int") for c in failed), F.lit(0))
+        total_failed = sum((c.cast("bigint") for c in failed), F.lit(0).cast("bigint"))
+        error_ok = F.lit(not errors)
+        for rule, c in zip(annotated.rules, failed):
+            if rule.severity == "error":
+                error_ok = error_ok & (c == 0)
+        failed_warnings = sum((((c > 0) & F.lit(r.severity == "warning")).cast("int")
+                               for r, c in zip(annotated.rules, failed)), F.lit(0))
+        n = F.col("total_count").cast("bigint")
+        return counts.select(
+            F.lit(n_rules).cast("int").alias("total_rules"), passed_rules.cast("int").alias("passed_rules"),
+            (F.lit(n_rules) - passed_rules).cast("int").alias("failed_rules"), n.alias("total_records"),
+            total_failed.alias("total_failed"), pass_rate(n, total_failed).alias("overall_pass_rate"),
+            F.col("failed_rows").cast("bigint").alias("failed_rows"),
+            pass_rate(n, F.col("failed_rows")).alias("row_pass_rate"), error_ok.alias("suite_passed"),
+            failed_warnings.cast("int").alias("failed_warnings"))
+
     def evaluate(self, df: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """(per-rule results, one-row summary) from one annotated input."""
+        """(per-rule results, one-row summary) from one annotated input.
+
+        For suites of row-level and join rules both come from the same single
+        aggregate; user table-level checks add their own jobs.
+        """
         annotated = self.annotate(df)
         counts = self.counts(annotated)
         results = self.results(df, annotated, counts)
-        failed_rows = counts.select(F.col("failed_rows").cast("bigint"))
-        return results, self.summary(results, failed_rows)
+        if any(r.table_check is not None for r in self.active):
+            failed_rows = counts.select(F.col("failed_rows").cast("bigint"))
+            return results, self.summary(results, failed_rows)
+        return results, self.summary_from_counts(annotated, counts)
 
     def failed_records(self, df: DataFrame, distinct: bool = True) -> DataFrame:
         """Rows failing at least one rule, at any severity; repeats once if ``distinct``."""

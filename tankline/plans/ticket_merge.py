@@ -163,7 +163,7 @@ def landed_rows(feed: DataFrame, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     return transform(with_landing, spec["transform"], as_of).select(*TICKET_COLUMNS, "__landing")
 
 
-def backfill_result(feed: DataFrame, lookback_hours: float = 24) -> DataFrame:
+def backfill_result(feed: DataFrame, lookback_hours: float = 24, rows: DataFrame | None = None) -> DataFrame:
     """The target that daily incremental runs, one per landing date in order, leave behind.
 
     Closed form of the replay: a run for landing date D takes rows landed by D
@@ -173,9 +173,11 @@ def backfill_result(feed: DataFrame, lookback_hours: float = 24) -> DataFrame:
     first non-empty run D0 takes the rows landed by D0 and updated in the
     lookback window before its run time. Per-date maxima form a small table
     (one row per landing date) that is broadcast back to the rows. The result
-    equals ``replay_daily_loads`` without running one job per date.
+    equals ``replay_daily_loads`` without running one job per date. ``rows``
+    may pass in ``landed_rows(feed)`` already staged, so the feed is
+    transformed once.
     """
-    rows = landed_rows(feed).where(F.col(VERSION_COLUMN).isNotNull())
+    rows = (rows if rows is not None else landed_rows(feed)).where(F.col(VERSION_COLUMN).isNotNull())
     per_day = rows.groupBy("__landing").agg(F.max(VERSION_COLUMN).alias("__day_max"))
     dates = feed.select(F.make_date("year", "month", "day").alias("__landing")).distinct()
     days = dates.join(per_day, "__landing", "left")
@@ -231,7 +233,8 @@ def ticket_full_refresh(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_O
 def ticket_backfill_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What daily scheduled loads keep: the target after replaying every landing date."""
     feed = read_feed(spark, table_path(tables_dir, "ticket_feed"))
-    return backfill_result(feed).select(
+    staged = stage(spark, landed_rows(feed), "landed_rows")
+    return backfill_result(feed, rows=staged).select(
         "ticket_id", "transaction_id", "transaction_date", "fuel_type", "total_amount", "transaction_status",
         "updated_at", "cdc_timestamp", "cdc_operation")
 
