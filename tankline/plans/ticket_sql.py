@@ -56,7 +56,7 @@ SELECT {_clean('ticket_id')} AS ticket_id, {_clean('transaction_id')} AS transac
   {_clean('currency')} AS currency, {_clean('transaction_status')} AS transaction_status,
   {_clean('customer_id')} AS customer_id, {_clean('customer_name')} AS customer_name,
   {_clean('contract_number')} AS contract_number, loading_date, discharge_date, updated_at,
-  quantity * price_per_unit AS total_amount_calculated,
+  CAST(quantity::DECIMAL(28,4) * price_per_unit AS DECIMAL(29,8)) AS total_amount_calculated,
   CAST(total_amount * CASE currency WHEN 'EUR' THEN 1.10 WHEN 'GBP' THEN 1.25 ELSE 1.00 END AS DECIMAL(22,4))
     AS total_amount_usd,
   year(transaction_date)::INT AS year, month(transaction_date)::INT AS month,

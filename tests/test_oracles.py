@@ -101,3 +101,28 @@ def test_usd_quantiles_rank_tolerance(spark, sf, duck):
             rank = math.ceil(q * n)
             lo, hi = bisect.bisect_left(vals, row[key]) + 1, bisect.bisect_right(vals, row[key])
             assert lo - 0.01 * n - 1 <= rank <= hi + 0.01 * n + 1
+
+
+ODD_CASES = [c for c in CASES if c[0].__name__ in {
+    "ticket_batch_load", "ticket_full_refresh", "ticket_latest_version", "ticket_change_detection",
+    "ticket_deduplicate", "ticket_rule_results", "ticket_suite_summary", "transaction_id_unique",
+    "profile_distinct", "monitor_breakdowns", "classify_failures", "generic_config_load"}]
+
+
+@pytest.fixture(scope="module")
+def odd_duck(data_dir):
+    import duckdb
+
+    from .conftest import TABLES
+
+    con = duckdb.connect()
+    con.execute("SET TimeZone='UTC'")
+    for t in TABLES:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{data_dir}/odd/{t}.parquet')")
+    return con
+
+
+@pytest.mark.parametrize("job,sql", ODD_CASES, ids=[c[0].__name__ for c in ODD_CASES])
+def test_job_on_odd_rows(spark, data_dir, odd_duck, job, sql):
+    """Tables with NULLs, repeated rows and repeated keys everywhere."""
+    assert_same_rows(job(spark, f"{data_dir}/odd"), odd_duck, sql)
