@@ -9,7 +9,7 @@ third of all rows never lands whole in one task.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from datetime import datetime, timedelta
+from datetime import datetime, timedelta, timezone
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -25,8 +25,13 @@ def key_condition(left: DataFrame, right: DataFrame, keys: list[str], right_pref
 
 
 def high_water_mark(df: DataFrame, ts_column: str) -> datetime | None:
-    """Latest timestamp of a table, or None if it is empty (one-row aggregate)."""
-    return df.agg(F.max(ts_column).alias("m")).collect()[0]["m"]
+    """Latest timestamp of a table in UTC, or None if it is empty (one-row aggregate).
+
+    The instant leaves Spark as microseconds, so neither the session's nor the
+    driver's time zone can shift it.
+    """
+    micros = df.agg(F.unix_micros(F.max(ts_column)).alias("m")).collect()[0]["m"]
+    return None if micros is None else datetime(1970, 1, 1, tzinfo=timezone.utc) + timedelta(microseconds=micros)
 
 
 def changes_since(df: DataFrame, ts_column: str, mark: datetime | None, as_of: datetime,

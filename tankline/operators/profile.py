@@ -47,11 +47,15 @@ def distinct_profile(df: DataFrame, columns: list[str] | None = None) -> DataFra
 
     Rows become (column, value) pairs; values are compared in their own type
     rendered canonically as text, so decimals compare by value within a
-    column. De-duplication happens map-side before the shuffle.
+    column; timestamps compare as microseconds, as two instants may share a
+    local time when clocks go back. De-duplication happens map-side before the
+    shuffle.
     """
     columns = columns or df.columns
+    kinds = dict(df.dtypes)
+    as_text = lambda c: (F.unix_micros(c) if kinds[c] == "timestamp" else F.col(c)).cast("string")
     pairs = df.select(F.inline(F.array(*[
-        F.struct(F.lit(i).alias("column_position"), F.col(c).cast("string").alias("value"))
+        F.struct(F.lit(i).alias("column_position"), as_text(c).alias("value"))
         for i, c in enumerate(columns)])))
     distinct_counts = pairs.distinct().groupBy("column_position").agg(
         F.count(F.lit(1)).alias("distinct_count"))

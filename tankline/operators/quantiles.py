@@ -7,8 +7,6 @@ table of per-task totals gives every task its starting offset.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -27,7 +25,9 @@ def exact_quantiles(long_df: DataFrame, probabilities: list[float], key: str = "
     ranged = (counts.repartitionByRange(n_parts, key, value)
               .withColumn("__pid", F.spark_partition_id()))
     local = Window.partitionBy("__pid", key).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
-    ranged = ranged.withColumn("__local_cum", F.sum("__cnt").over(local))
+    # Range bounds come from a sample and may differ between runs of the plan, so
+    # the ranked ranges are kept: all three uses below then see the same ones.
+    ranged = ranged.withColumn("__local_cum", F.sum("__cnt").over(local)).checkpoint()
     totals = ranged.groupBy("__pid", key).agg(F.sum("__cnt").alias("__part_total"))
     offsets = totals.withColumn(
         "__offset",
@@ -42,7 +42,3 @@ def exact_quantiles(long_df: DataFrame, probabilities: list[float], key: str = "
         "__target", F.greatest(F.lit(1), F.ceil(F.col("p") * F.col("__n"))))
     hit = targets.where((F.col("__cum") >= F.col("__target")) & (F.col("__cum") - F.col("__cnt") < F.col("__target")))
     return hit.select(key, "p", F.col(value).alias("quantile"))
-
-
-def quantile_rank(p: float, n: int) -> int:
-    return max(1, math.ceil(p * n))

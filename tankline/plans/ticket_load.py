@@ -18,7 +18,7 @@ from tankline.operators.transform import add_audit_columns, gates_of, standardiz
 from tankline.operators.transform import standardize_formats as standardize_column
 from tankline.plans import DEFAULT_AS_OF, table_path
 from tankline.session import scratch_path
-from tankline.sources.files import scan_spec, spread_small_input
+from tankline.sources.files import scan_spec, spread_few_splits
 from tankline.sources.sinks import write_parquet
 from tankline.specs import load_spec
 
@@ -41,7 +41,7 @@ def read_feed(spark: SparkSession, feed_path: str, spec: dict | None = None,
               partition_filter: dict | None = None) -> DataFrame:
     """The raw feed with its declared schema, optionally filtered on landing partitions."""
     spec = spec or ticket_spec()
-    return spread_small_input(scan_spec(spark, feed_path, spec["extract"], partition_filter))
+    return spread_few_splits(scan_spec(spark, feed_path, spec["extract"], partition_filter))
 
 
 def standardized_tickets(feed: DataFrame, spec: dict | None = None) -> DataFrame:
@@ -179,7 +179,7 @@ def ticket_quarantine(spark: SparkSession, tables_dir: str, as_of: datetime = DE
     """
     base = scratch_path(spark, "ticket_quarantine")
     annotated = quarantine_rows(read_feed(spark, table_path(tables_dir, "ticket_feed")), as_of)
-    write_parquet(annotated, base, partition_by=["is_valid"])
+    write_parquet(annotated, base, partition_by=["is_valid"], gather=False)
     return spark.read.parquet(base).select(
         *TICKET_COLUMNS, "rejection_reasons", F.col("is_valid").cast("boolean").alias("is_valid"))
 

@@ -125,12 +125,12 @@ def fuel_price_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.min(F.col("price_per_unit").cast("double")).alias("min_price"),
         F.max(F.col("price_per_unit").cast("double")).alias("max_price"),
         F.avg(F.col("price_per_unit").cast("double")).alias("avg_price"),
-        F.sum(F.col("quantity") * F.col("price_per_unit")).alias("__value"),
-        F.sum("quantity").alias("__qty"))
+        F.sum(F.col("quantity") * F.col("price_per_unit")).cast("double").alias("__value"),
+        F.sum("quantity").cast("double").alias("__qty"))
     w = Window.partitionBy("fuel_type", "quantity_unit").orderBy("month")
     return g.select(
         "month", "fuel_type", "quantity_unit", "lines", "min_price", "max_price", "avg_price",
-        F.when(F.col("__qty") != 0, (F.col("__value") / F.col("__qty")).cast("double")).alias("weighted_price"),
+        F.when(F.col("__qty") != 0, F.col("__value") / F.col("__qty")).alias("weighted_price"),
         (F.col("avg_price") - F.lag("avg_price").over(w)).alias("price_change"))
 
 

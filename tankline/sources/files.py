@@ -84,24 +84,12 @@ def scan_spec(spark: SparkSession, path: str, extract: dict, partition_filter: d
     )
 
 
-# Inputs estimated below this size may arrive as a handful of splits.
-SMALL_INPUT_BYTES = 1 << 30
+def spread_few_splits(df: DataFrame, least_splits: int | None = None) -> DataFrame:
+    """Deal rows out to all cores before CPU-heavy per-row work if a scan has fewer splits than that.
 
-
-def spread_small_input(df: DataFrame) -> DataFrame:
-    """Spread a small scan over all cores before CPU-heavy per-row work.
-
-    A large input already arrives in many splits, so it is left alone (no
-    shuffle). A small file is often a single split, which would run a long
-    chain of string parsing in one task; a round-robin repartition of a small
-    input costs little and uses every core.
+    A file of one row group is one split whatever its size, and a long chain of
+    string parsing would run in one task. ``least_splits`` defaults to the
+    cluster's parallelism; 1 leaves every scan as it is.
     """
-    from tankline.sources.sinks import estimated_size_bytes
-
-    size = estimated_size_bytes(df)
-    if size is None or size > SMALL_INPUT_BYTES:
-        return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores)
+    least = least_splits or df.sparkSession.sparkContext.defaultParallelism
+    return df if df.rdd.getNumPartitions() >= least else df.repartition(least)

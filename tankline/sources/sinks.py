@@ -7,34 +7,6 @@ from pyspark.sql import functions as F
 
 SAVE_MODES = ("overwrite", "append", "error", "errorifexists", "ignore")
 
-# Inputs estimated above this size are laid out by adaptive rebalancing, which
-# sizes and splits write tasks from runtime statistics.
-ADAPTIVE_LAYOUT_BYTES = 1 << 30
-
-
-def estimated_size_bytes(df: DataFrame) -> int | None:
-    """Catalyst's size estimate of a plan, without running it (None if unknown)."""
-    try:
-        return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    except Exception:
-        return None
-
-
-def layout_for_partitioned_write(df: DataFrame, partition_by: list[str]) -> DataFrame:
-    """Distribute rows so each task writes whole partition directories.
-
-    Large inputs use a rebalance on the partition columns: adaptive execution
-    splits big partitions into several files and merges small ones. Small
-    inputs would be merged into a single task that then writes every directory
-    in turn, so they are hash-partitioned over the session's shuffle
-    partitions instead and the directories are written in parallel.
-    """
-    size = estimated_size_bytes(df)
-    if size is None or size > ADAPTIVE_LAYOUT_BYTES:
-        return df.hint("rebalance", *partition_by)
-    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-    return df.repartition(n, *partition_by)
-
 
 def write_parquet(
     df: DataFrame,
@@ -43,6 +15,7 @@ def write_parquet(
     partition_by: list[str] | None = None,
     compression: str = "snappy",
     partition_overwrite: str = "static",
+    gather: bool = True,
     max_records_per_file: int | None = None,
     coalesce_partitions: int | None = None,
     options: dict | None = None,
@@ -51,16 +24,20 @@ def write_parquet(
 
     With ``partition_overwrite="dynamic"`` an overwrite replaces only the
     partitions present in ``df``; Spark stages the files and swaps partitions
-    in at job commit, so a failed job leaves the target as it was. Rows are
-    rebalanced on the partition columns first so each task writes few
-    directories instead of one small file per partition per task.
+    in at job commit, so a failed job leaves the target as it was.
+
+    With ``gather`` the rows are rebalanced on the partition columns first, so
+    that each directory gets few files; adaptive execution splits a partition
+    that is too large for one task and joins small ones, at any input size. Turn
+    it off where there are only a few directories and rows can stay where they
+    are: each task then writes one file per directory that it has rows for.
     """
     if mode.lower() not in SAVE_MODES:
         raise ValueError(f"unknown save mode: {mode!r}")
     if coalesce_partitions:
         df = df.coalesce(int(coalesce_partitions))
-    elif partition_by:
-        df = layout_for_partitioned_write(df, partition_by)
+    elif partition_by and gather:
+        df = df.hint("rebalance", *partition_by)
     writer = df.write.mode(mode).option("compression", compression)
     if partition_overwrite == "dynamic":
         writer = writer.option("partitionOverwriteMode", "dynamic")

@@ -174,17 +174,33 @@ def quality_windows_by_rule(spark: SparkSession, output_path: str, rule_names: l
 
 
 def stream_redelivery_dedup(feed: DataFrame, output_path: str, checkpoint: str, horizon: str = "3 days") -> None:
-    """Drop exact redeliveries within an event-time horizon; older state is discarded.
+    """Drop exact redeliveries that arrive within a horizon; first deliveries always pass, however late.
 
-    The event time is the parsed ``updated`` text. Rows without one cannot be
-    matched against state and pass through as delivered.
+    The stream's clock is the latest ``updated`` time it has seen. Each
+    micro-batch is made distinct and compared, NULL equal to NULL, with the rows
+    written while the clock was within ``horizon`` of now; older output is no
+    longer read. A batch writes its own ``batch_id`` partition with the clock in
+    ``seen_until``, so a replayed batch replaces what it wrote before.
     """
-    cols = feed.columns
-    timed = feed.withColumn("__event_time", parse_utc_timestamp(F.col("updated")))
-    deduped = (timed.where(F.col("__event_time").isNotNull()).withWatermark("__event_time", horizon)
-               .dropDuplicatesWithinWatermark(cols))
-    untimed = timed.where(F.col("__event_time").isNull())
-    out = deduped.unionByName(untimed).drop("__event_time")
-    q = (out.writeStream.outputMode("append").format("parquet").option("path", output_path)
-         .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-    run_until_done(q)
+    columns = feed.columns
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        rows = batch.dropDuplicates().withColumn("row_hash", F.xxhash64(*columns))
+        clock = batch.agg(F.max(parse_utc_timestamp(F.col("updated"))).alias("seen_until"))
+        if M.path_exists(spark, output_path):
+            schema = rows.withColumn("seen_until", F.current_timestamp()).withColumn("batch_id", F.lit(0).cast("long")).schema
+            written = spark.read.schema(schema).parquet(output_path).where(F.col("batch_id") < batch_id)
+            clock = clock.union(written.agg(F.max("seen_until"))).agg(F.max("seen_until").alias("seen_until"))
+            now = clock.select(F.unix_micros("seen_until")).first()[0]
+            if now is not None:
+                written = written.where(F.col("seen_until") >= F.timestamp_micros(F.lit(now)) - F.expr(f"interval {horizon}"))
+            old = written.select("row_hash", *[F.col(c).alias(f"__old_{c}") for c in columns])
+            same = rows["row_hash"] == old["row_hash"]
+            for c in columns:
+                same = same & rows[c].eqNullSafe(old[f"__old_{c}"])
+            rows = rows.join(old, same, "left_anti")
+        rows.crossJoin(F.broadcast(clock)).write.mode("overwrite").parquet(f"{output_path}/batch_id={batch_id}")
+
+    run_until_done(feed.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+                   .trigger(availableNow=True).start())
