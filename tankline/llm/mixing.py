@@ -70,7 +70,7 @@ def mix_sources(docs: DataFrame, weights: list[float] = (3, 1, 2), share: float
 
     hist = sized.select("source", "size", F.shiftrightunsigned("__slot", SLOT_BITS).alias("slot"))
     coarse = _boundary(hist, targets.select("source", "__left"))
-    fine = (sized.join(F.broadcast(coarse.withColumnRenamed("source", "__s")),
+    fine = (sized.join(coarse.withColumnRenamed("source", "__s"),
                        F.col("source").eqNullSafe(F.col("__s"))
                        & (F.shiftrightunsigned("__slot", SLOT_BITS) == F.col("slot")))
             .select("source", "size", F.col("__slot").alias("slot")))
