@@ -9,23 +9,23 @@ from pyspark.sql import functions as F
 def connected_components(links: DataFrame) -> DataFrame:
     """Rows (node, component) for every node of ``links`` (a, b); a component is named by its smallest node.
 
-    Each round points all neighbours of a node to the smallest one among them,
-    first those larger than the node, then the node and those smaller, until
-    nothing changes. The number of rounds follows the logarithm of the longest
-    path. Links live in the shared checkpoint folder between rounds, and minima
-    are combined before the shuffle, so a node with very many links is no harder.
+    Each round first points what a node is linked to, and the node itself, to the
+    smallest of them, then all larger neighbours of a node to the smallest one,
+    until nothing changes. The number of rounds follows the logarithm of the
+    longest path. Starting with the smaller side leaves about one link per node
+    for all later steps, even if nodes came with many. Links live in the shared
+    checkpoint folder between rounds, and minima are combined before the shuffle.
     """
     edges = links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
     edges, before = edges.checkpoint(), None
     while True:
+        low = edges.groupBy("a").agg(F.min("b").alias("low"))
+        moved = edges.join(low, "a").where("b <> low").select(F.col("b").alias("a"), F.col("low").alias("b"))
+        edges = moved.union(low).distinct()
         both = edges.union(edges.select("b", "a"))
         low = both.groupBy("a").agg(F.min("b").alias("low")).select("a", F.least("a", "low").alias("low"))
         edges = both.where("b > a").join(low, "a").select(F.col("b").alias("a"), F.col("low").alias("b"))
-        edges = edges.where("a <> b").distinct()
-        low = edges.groupBy("a").agg(F.min("b").alias("low"))
-        pairs = edges.join(low, "a")
-        edges = pairs.select("a", F.col("low").alias("b")).union(pairs.select(F.col("b").alias("a"), F.col("low").alias("b")))
-        edges = edges.where("a <> b").distinct().checkpoint()
+        edges = edges.distinct().checkpoint()
         now = tuple(edges.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("a", "b"))).first())
         if now == before:
             break
