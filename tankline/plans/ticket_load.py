@@ -179,7 +179,7 @@ def ticket_quarantine(spark: SparkSession, tables_dir: str, as_of: datetime = DE
     """
     base = scratch_path(spark, "ticket_quarantine")
     annotated = quarantine_rows(read_feed(spark, table_path(tables_dir, "ticket_feed")), as_of)
-    write_parquet(annotated, base, partition_by=["is_valid"], gather=False)
+    write_parquet(annotated, base, partition_by=["is_valid"], files_per_partition=None)
     return spark.read.parquet(base).select(
         *TICKET_COLUMNS, "rejection_reasons", F.col("is_valid").cast("boolean").alias("is_valid"))
 

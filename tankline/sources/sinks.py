@@ -15,7 +15,7 @@ def write_parquet(
     partition_by: list[str] | None = None,
     compression: str = "snappy",
     partition_overwrite: str = "static",
-    gather: bool = True,
+    files_per_partition: int | None = 1,
     max_records_per_file: int | None = None,
     coalesce_partitions: int | None = None,
     options: dict | None = None,
@@ -26,18 +26,20 @@ def write_parquet(
     partitions present in ``df``; Spark stages the files and swaps partitions
     in at job commit, so a failed job leaves the target as it was.
 
-    With ``gather`` the rows are rebalanced on the partition columns first, so
-    that each directory gets few files; adaptive execution splits a partition
-    that is too large for one task and joins small ones, at any input size. Turn
-    it off where there are only a few directories and rows can stay where they
-    are: each task then writes one file per directory that it has rows for.
+    Rows are first dealt out by the partition columns, so that each directory is
+    written by ``files_per_partition`` tasks and directories are written in
+    parallel; raise it where one directory holds more than a task should write.
+    With None rows stay where they are, which suits a few directories: each task
+    then writes one file per directory that it has rows for.
     """
     if mode.lower() not in SAVE_MODES:
         raise ValueError(f"unknown save mode: {mode!r}")
     if coalesce_partitions:
         df = df.coalesce(int(coalesce_partitions))
-    elif partition_by and gather:
-        df = df.hint("rebalance", *partition_by)
+    elif partition_by and files_per_partition:
+        tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        share = [F.pmod(F.xxhash64(*df.columns), F.lit(files_per_partition))] if files_per_partition > 1 else []
+        df = df.repartition(tasks, *partition_by, *share)
     writer = df.write.mode(mode).option("compression", compression)
     if partition_overwrite == "dynamic":
         writer = writer.option("partitionOverwriteMode", "dynamic")
