@@ -8,6 +8,7 @@ third of all rows never lands whole in one task.
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass
 from datetime import datetime, timedelta, timezone
 from functools import reduce
@@ -16,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tankline.operators.transform import as_utc
+from tankline.session import scratch_path, stage
 
 
 def key_condition(left: DataFrame, right: DataFrame, keys: list[str], right_prefix: str = "") -> Column:
@@ -76,23 +78,43 @@ def upsert(target: DataFrame, batch: DataFrame, keys: list[str]) -> DataFrame:
     return kept.unionByName(batch, allowMissingColumns=True)
 
 
+def _rows_of_batch(target: DataFrame, batch: DataFrame, keys: list[str]) -> DataFrame:
+    """The target rows whose key is in the batch; a small batch is broadcast and the target is not shuffled."""
+    batch_keys = batch.select(*[F.col(k).alias(f"__b_{k}") for k in keys])
+    return target.join(batch_keys, key_condition(target, batch_keys, keys, "__b_"), "left_semi")
+
+
+def _shared_keys(target: DataFrame, batch: DataFrame, keys: list[str]) -> DataFrame:
+    found = _rows_of_batch(target.select(*keys), batch, keys)
+    return found.select(*[F.col(k).alias(f"__t_{k}") for k in keys]).distinct()
+
+
+def new_only(target: DataFrame, batch: DataFrame, keys: list[str]) -> DataFrame:
+    """The batch rows whose key the target does not have."""
+    t_keys = _shared_keys(target, batch, keys)
+    return batch.join(t_keys, key_condition(batch, t_keys, keys, "__t_"), "left_anti")
+
+
 def insert_only(target: DataFrame, batch: DataFrame, keys: list[str]) -> DataFrame:
     """All target rows plus the batch rows whose key the target does not have."""
-    t_keys = target.select(*[F.col(k).alias(f"__t_{k}") for k in keys]).distinct()
-    new = batch.join(t_keys, key_condition(batch, t_keys, keys, "__t_"), "left_anti")
-    return target.unionByName(new, allowMissingColumns=True)
+    return target.unionByName(new_only(target, batch, keys), allowMissingColumns=True)
 
 
 def existing_only(target: DataFrame, batch: DataFrame, keys: list[str]) -> DataFrame:
     """The batch rows whose key the target already has."""
-    t_keys = target.select(*[F.col(k).alias(f"__t_{k}") for k in keys]).distinct()
+    t_keys = _shared_keys(target, batch, keys)
     return batch.join(t_keys, key_condition(batch, t_keys, keys, "__t_"), "left_semi")
 
 
+def latest_in_target(target: DataFrame, batch: DataFrame, keys: list[str], ts_column: str) -> DataFrame:
+    """The target's latest timestamp (``__t_latest``) of each key that the batch has too."""
+    found = _rows_of_batch(target.select(*keys, ts_column), batch, keys)
+    return found.groupBy(*[F.col(k).alias(f"__t_{k}") for k in keys]).agg(F.max(ts_column).alias("__t_latest"))
+
+
 def not_older_than_target(target: DataFrame, batch: DataFrame, keys: list[str], ts_column: str) -> DataFrame:
     """Batch rows whose timestamp is not earlier than the target's latest for their key."""
-    latest = target.groupBy(*[F.col(k).alias(f"__t_{k}") for k in keys]).agg(
-        F.max(ts_column).alias("__t_latest"))
+    latest = latest_in_target(target, batch, keys, ts_column)
     joined = batch.join(latest, key_condition(batch, latest, keys, "__t_"), "left")
     keep = F.col("__t_latest").isNull() | (F.col(ts_column) >= F.col("__t_latest"))
     return joined.where(keep).select(*batch.columns)
@@ -162,21 +184,69 @@ def _partition_dir(path: str, partition_by: list[str], values: tuple) -> str:
     return path.rstrip("/") + "/" + "/".join(f"{c}={enc(v)}" for c, v in zip(partition_by, values))
 
 
+PENDING_SWAP = "_pending_swap"  # a folder in the target that readers skip, as its name starts with _
+
+
+def _record_swap(spark: SparkSession, target_path: str, swap: dict) -> None:
+    rows = spark.createDataFrame([(json.dumps(swap),)], "value string").coalesce(1)
+    rows.write.mode("overwrite").text(f"{target_path}/{PENDING_SWAP}")
+
+
+def swap_partitions(spark: SparkSession, target_path: str, staged_path: str, partition_by: list[str],
+                    emptied: list[tuple], compression: str = "snappy") -> None:
+    """Replace the partitions that staged rows belong to, and clear the ``emptied`` ones.
+
+    What is to be done is recorded in the target first. If the run is stopped
+    halfway, ``finish_swap`` does it again from the staged rows, which must still
+    be there; until then readers may see old and new partitions side by side.
+    """
+    _record_swap(spark, target_path, {
+        "staged": staged_path, "partition_by": partition_by, "compression": compression,
+        "emptied": [_partition_dir(target_path, partition_by, values) for values in emptied]})
+    finish_swap(spark, target_path)
+
+
+def finish_swap(spark: SparkSession, target_path: str) -> None:
+    """Carry out the swap recorded in a target, if there is one. Doing so twice changes nothing."""
+    from tankline.sources.sinks import write_parquet
+
+    record = f"{target_path}/{PENDING_SWAP}"
+    # A record without the mark of a finished write was cut off before its swap began, or after it ended.
+    if not path_exists(spark, f"{record}/_SUCCESS"):
+        return
+    swap = json.loads(spark.read.text(record).first()["value"])
+    if not swap:
+        return
+    rows = spark.read.parquet(swap["staged"])
+    write_parquet(rows, target_path, mode="overwrite", partition_by=swap["partition_by"],
+                  compression=swap["compression"], partition_overwrite="dynamic")
+    nothing = spark.createDataFrame([], rows.drop(*swap["partition_by"]).schema)
+    for folder in swap["emptied"]:
+        nothing.write.mode("overwrite").option("compression", swap["compression"]).parquet(folder)
+    _record_swap(spark, target_path, {})
+
+
+def open_target(spark: SparkSession, target_path: str) -> DataFrame | None:
+    """A merge target, after finishing what an interrupted merge left to do; None if there is none."""
+    if not path_exists(spark, target_path):
+        return None
+    finish_swap(spark, target_path)
+    return spark.read.option("mergeSchema", "true").parquet(target_path)
+
+
 def replace_partitions(spark: SparkSession, target_path: str, target: DataFrame, batch: DataFrame,
                        keys: list[str], partition_by: list[str], compression: str = "snappy") -> MergeReport:
     """Upsert ``batch`` into a partitioned Parquet target, rewriting only touched partitions.
 
     Touched partitions are those of the batch and of the target rows it
     replaces (a key may move between partitions). Their new contents are
-    written with dynamic partition overwrite, which stages files and swaps
-    partitions in at job commit: a failed job leaves the target as it was.
-    A touched partition left with no rows is overwritten with an empty file
-    set. Only the list of touched partitions reaches the driver.
+    staged and then swapped in (``swap_partitions``). A touched partition left
+    with no rows is overwritten with an empty file set. Only the list of
+    touched partitions reaches the driver.
     """
-    from tankline.sources.sinks import write_parquet
-
     batch = batch.select(*[c for c in target.columns if c in batch.columns],
                          *[c for c in batch.columns if c not in target.columns])
+    batch = stage(spark, batch, "merge_batch")
     batch_keys = batch.select(*[F.col(k).alias(f"__b_{k}") for k in keys]).distinct()
     # One pass over the target's key and partition columns: per partition, its rows and how many
     # of them the batch replaces. Only partitions with replaced rows are kept (a small table).
@@ -200,11 +270,8 @@ def replace_partitions(spark: SparkSession, target_path: str, target: DataFrame,
     kept = in_touched.join(batch_keys, key_condition(in_touched, batch_keys, keys, "__b_"), "left_anti")
     new_content = kept.unionByName(batch, allowMissingColumns=True)
     emptied = [tuple(r[c] for c in partition_by) for r in stats if not r["b"] and r["r"] and r["t"] == r["r"]]
-    write_parquet(new_content, target_path, mode="overwrite", partition_by=partition_by,
-                  compression=compression, partition_overwrite="dynamic")
-    schema = target.drop(*partition_by).schema
-    for values in emptied:
-        spark.createDataFrame([], schema).write.mode("overwrite").option("compression", compression).parquet(
-            _partition_dir(target_path, partition_by, values))
+    staged = scratch_path(spark, "merge")
+    new_content.write.parquet(staged)
+    swap_partitions(spark, target_path, staged, partition_by, emptied, compression)
     n_batch = sum(r["b"] or 0 for r in stats)
     return MergeReport("success", int(n_batch), len(stats), len(emptied))

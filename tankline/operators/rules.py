@@ -41,8 +41,10 @@ class Rule:
     annotate: AnnotateFn | None = None
     table_check: TableCheckFn | None = None
     params: dict = field(default_factory=dict)
+    may_raise: bool = False  # whether some values can stop the evaluation, as a user's cast or division can
 
     def __post_init__(self) -> None:
+        self.may_raise |= self.rule_type == "custom"
         if self.severity not in SEVERITIES:
             raise SpecError(f"unknown severity {self.severity!r} for rule {self.name!r}")
         if sum(x is not None for x in (self.violation, self.annotate, self.table_check)) != 1:
@@ -287,6 +289,7 @@ def rule_from_spec(spec: dict, as_of: date | None = None, reference_tables: dict
     r.enabled = bool(spec.get("enabled", True))
     r.description = spec.get("description", r.description)
     r.rule_type = kind
+    r.may_raise |= kind == "calculated_field"
     return r
 
 

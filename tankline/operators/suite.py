@@ -13,6 +13,7 @@ from dataclasses import dataclass, field
 from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from tankline.operators.rules import Rule
 
@@ -26,6 +27,18 @@ def pass_rate(total: Column, failed: Column) -> Column:
         (total - failed).cast("double") / total.cast("double") * 100.0)
 
 
+def may_raise(rule: Rule, df: DataFrame) -> bool:
+    """Whether a rule can stop a job: user expressions, and text compared with limits that aren't text."""
+    column = rule.params.get("column")
+    limits = [rule.params.get("min"), rule.params.get("max"), *rule.params.get("values", [])]
+    text = column in df.columns and isinstance(df.schema[column].dataType, StringType)
+    return rule.may_raise or (text and any(v is not None and not isinstance(v, str) for v in limits))
+
+
+def _error_message(exc: Exception) -> str:
+    return f"rule could not be evaluated: {exc.__class__.__name__}: {str(exc).splitlines()[0]}"
+
+
 @dataclass
 class Annotated:
     """A DataFrame with one violation flag per rule, plus bookkeeping."""
@@ -34,6 +47,7 @@ class Annotated:
     rules: list[Rule]
     errors: dict[int, str] = field(default_factory=dict)
     extra_columns: list[str] = field(default_factory=list)
+    may_raise: bool = False
 
     def any_violation(self, rule_filter=None) -> Column:
         cols = [F.col(f) for f, r in zip(self.flags, self.rules) if rule_filter is None or rule_filter(r)]
@@ -90,7 +104,7 @@ class RuleSuite:
                 col = rule.violation_column(df)
                 df.select(col.alias(flag)).schema  # resolve now, fail here rather than in the job
             except (PySparkException, KeyError, ValueError, TypeError) as exc:
-                errors[i] = f"rule could not be evaluated: {exc.__class__.__name__}: {str(exc).splitlines()[0]}"
+                errors[i] = _error_message(exc)
                 col = F.lit(True)
             row_cols[flag] = col
         out = df.withColumns(row_cols) if row_cols else df
@@ -101,13 +115,37 @@ class RuleSuite:
                 out = rule.annotate(out, flag)
                 out.schema
             except (PySparkException, KeyError, ValueError, TypeError) as exc:
-                errors[i] = f"rule could not be evaluated: {exc.__class__.__name__}: {str(exc).splitlines()[0]}"
+                errors[i] = _error_message(exc)
                 out = out.withColumn(flag, F.lit(True))
         extra = [c for c in out.columns if c not in before and c not in flags]
-        return Annotated(out, flags, rules, errors, extra)
+        return Annotated(out, flags, rules, errors, extra, any(may_raise(r, df) for r in rules))
 
     def counts(self, annotated: Annotated) -> DataFrame:
-        """One row: total rows, failed rows per rule and rows failing any rule."""
+        """One row: total rows, failed rows per rule and rows failing any rule.
+
+        With rules that may raise, the single pass runs here. If it fails, each
+        rule runs alone, and those that fail again are reported as errors and
+        flag every row.
+        """
+        totals = self._totals(annotated)
+        if not annotated.may_raise:
+            return totals
+        try:
+            row = totals.first()
+        except PySparkException:
+            for i, flag in enumerate(annotated.flags):
+                try:
+                    annotated.df.agg(F.count_if(F.col(flag))).first()
+                except PySparkException as exc:
+                    annotated.errors[i] = _error_message(exc)
+            if not annotated.errors:
+                raise
+            annotated.df = annotated.df.withColumns({annotated.flags[i]: F.lit(True) for i in annotated.errors})
+            row = self._totals(annotated).first()
+        return annotated.df.sparkSession.createDataFrame([row], totals.schema)
+
+    @staticmethod
+    def _totals(annotated: Annotated) -> DataFrame:
         aggs = [F.count(F.lit(1)).alias("total_count")]
         aggs += [F.count_if(F.col(f)).alias(f) for f in annotated.flags]
         aggs.append(F.count_if(annotated.any_violation()).alias("failed_rows"))
@@ -223,15 +261,22 @@ class RuleSuite:
             return results, self.summary(results, failed_rows)
         return results, self.summary_from_counts(annotated, counts)
 
+    def _runnable(self, df: DataFrame) -> Annotated:
+        """The annotated rows; rules that may raise are tried first, in a pass of their own."""
+        annotated = self.annotate(df)
+        if annotated.may_raise:
+            self.counts(annotated)
+        return annotated
+
     def failed_records(self, df: DataFrame, distinct: bool = True) -> DataFrame:
         """Rows failing at least one rule, at any severity; repeats once if ``distinct``."""
-        annotated = self.annotate(df)
+        annotated = self._runnable(df)
         out = annotated.df.where(annotated.any_violation()).drop(*annotated.flags, *annotated.extra_columns)
         return out.distinct() if distinct else out
 
     def quarantine_split(self, df: DataFrame) -> DataFrame:
         """Every row with ``failed_rules`` (array) and ``is_valid``; filter it for either output."""
-        annotated = self.annotate(df)
+        annotated = self._runnable(df)
         return (annotated.df.withColumn("failed_rules", annotated.failed_rule_names())
                 .drop(*annotated.flags, *annotated.extra_columns)
                 .withColumn("is_valid", F.size("failed_rules") == 0))

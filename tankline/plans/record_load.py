@@ -56,7 +56,7 @@ def run_record_incremental(spark: SparkSession, source: DataFrame, target_path:
     """
     spec = spec or load_spec("record_pipeline")
     cdc, parts = spec["cdc"], spec["load"]["partition_by"]
-    target = spark.read.option("mergeSchema", "true").parquet(target_path) if M.path_exists(spark, target_path) else None
+    target = M.open_target(spark, target_path)
     mark = M.high_water_mark(target, cdc["timestamp_column"]) if target is not None else None
     batch = M.changes_since(source, cdc["timestamp_column"], mark, as_of, lookback_hours)
     batch = M.tag_changes(batch, as_of, "UPSERT")
@@ -73,7 +73,7 @@ def run_record_transform_merge(spark: SparkSession, source_path: str, target_pat
     spec = spec or load_spec("record_pipeline")
     cdc, parts = spec["cdc"], spec["load"]["partition_by"]
     source = add_audit_columns(clean_string_columns(merge_source(spark, source_path, spec)), as_of)
-    target = spark.read.option("mergeSchema", "true").parquet(target_path) if M.path_exists(spark, target_path) else None
+    target = M.open_target(spark, target_path)
     if target is None:
         write_parquet(source, target_path, partition_by=parts, partition_overwrite="dynamic")
         return {"status": "success"}

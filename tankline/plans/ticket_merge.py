@@ -19,7 +19,7 @@ from tankline.operators import merge as M
 from tankline.operators.transform import as_utc, transform
 from tankline.plans import DEFAULT_AS_OF, read_table, table_path
 from tankline.plans.ticket_load import (TICKET_COLUMNS, read_feed, read_tickets, ticket_rows, ticket_spec)
-from tankline.session import scratch_path
+from tankline.session import scratch_path, stage
 from tankline.sources.sinks import write_parquet
 
 MERGE_MODES = {"upsert": "UPSERT", "insert_only": "INSERT", "update_only": "UPDATE"}
@@ -27,22 +27,9 @@ COMPARED_COLUMNS = ["transaction_date", "carrier_id", "vessel_id", "origin_port"
                     "quantity", "quantity_unit", "price_per_unit", "total_amount", "currency", "transaction_status"]
 
 
-def stage(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
-    """Write an intermediate result to the shared scratch folder and read it back.
-
-    This cuts lineage (a lost executor recomputes from the staged files, not
-    from the raw feed) and lets later steps reuse the batch without rescans.
-    """
-    path = scratch_path(spark, name)
-    df.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
-
-
 def read_target(spark: SparkSession, target_path: str) -> DataFrame | None:
     """The current target, or None if it does not exist. Other read errors propagate."""
-    if not M.path_exists(spark, target_path):
-        return None
-    return spark.read.option("mergeSchema", "true").parquet(target_path)
+    return M.open_target(spark, target_path)
 
 
 def newest_versions(rows: DataFrame) -> DataFrame:
@@ -63,8 +50,8 @@ def run_ticket_incremental(
     """Run one incremental ticket load and report it.
 
     Returns status ``success``, ``no_changes`` or ``failed`` with row counts.
-    A failure leaves the target as it was (writes are staged); it is
-    re-raised after being reported unless ``raise_errors`` is False.
+    A failure leaves the target as it was, or leaves a recorded swap that the
+    next run finishes; it is re-raised unless ``raise_errors`` is False.
     """
     try:
         return _incremental_load(spark, feed, target_path, as_of, lookback_hours, overlap_hours, merge_mode,
@@ -101,11 +88,12 @@ def _incremental_load(
     mark = M.high_water_mark(target, VERSION_COLUMN) if target is not None else None
     rows = ticket_rows(feed, as_of, spec)
     batch = newest_versions(M.changes_since(rows, VERSION_COLUMN, mark, as_of, lookback_hours, overlap_hours))
-    batch = stage(spark, batch, "ticket_batch")
+    compared = target is not None and (only_newer or overlap_hours)
+    if target is None or compared:  # the merge itself stages what it is given
+        batch = stage(spark, batch, "ticket_batch")
     report = {"status": "failed", "rows_processed": 0, "mark": mark}
-    if target is not None and (only_newer or overlap_hours):
-        latest = target.groupBy(*[F.col(k).alias(f"__t_{k}") for k in LINE_KEY]).agg(
-            F.max(VERSION_COLUMN).alias("__t_latest"))
+    if compared:
+        latest = M.latest_in_target(target, batch, LINE_KEY, VERSION_COLUMN)
         judged = batch.join(latest, M.key_condition(batch, latest, LINE_KEY, "__t_"), "left")
         c = judged.agg(F.count_if(F.col("__t_latest").isNull()).alias("inserted"),
                        F.count_if(F.col(VERSION_COLUMN) >= F.col("__t_latest")).alias("replaced"),
@@ -113,8 +101,7 @@ def _incremental_load(
         report.update(inserted=c["inserted"], replaced=c["replaced"], skipped_older=c["skipped"])
         batch = M.not_older_than_target(target, batch, LINE_KEY, VERSION_COLUMN)
     if target is not None and merge_mode == "insert_only":
-        t_keys = target.select(*[F.col(k).alias(f"__t_{k}") for k in LINE_KEY]).distinct()
-        batch = batch.join(t_keys, M.key_condition(batch, t_keys, LINE_KEY, "__t_"), "left_anti")
+        batch = M.new_only(target, batch, LINE_KEY)
     elif target is not None and merge_mode == "update_only":
         batch = M.existing_only(target, batch, LINE_KEY)
     batch = M.tag_changes(batch, as_of, MERGE_MODES[merge_mode])
@@ -136,24 +123,17 @@ def _incremental_load(
 def run_full_refresh(spark: SparkSession, feed: DataFrame, target_path: str, as_of: datetime = DEFAULT_AS_OF) -> dict:
     """Rebuild the target from the whole feed, ignoring any mark.
 
-    New partitions are swapped in at job commit (staged); old partitions
-    with no rows in the rebuild are overwritten empty, so nothing of the old
-    target survives.
+    The rebuild is staged, then swapped in together with the clearing of old
+    partitions that have no rows any more, so nothing of the old target
+    survives. A swap that is interrupted is finished by the next run.
     """
-    rows = stage(spark, newest_versions(ticket_rows(feed, as_of)), "ticket_refresh")
-    old = read_target(spark, target_path)
-    old_parts = ([tuple(r) for r in old.select(*PARTITION_COLUMNS).distinct().collect()]
-                 if old is not None and old.columns else [])
-    write_parquet(rows, target_path, mode="overwrite", partition_by=PARTITION_COLUMNS, partition_overwrite="dynamic")
-    new_parts = {tuple(r) for r in rows.select(*PARTITION_COLUMNS).distinct().collect()}
-    schema = rows.drop(*PARTITION_COLUMNS).schema
-    cleared = 0
-    for values in old_parts:
-        if values not in new_parts:
-            spark.createDataFrame([], schema).write.mode("overwrite").parquet(
-                M._partition_dir(target_path, PARTITION_COLUMNS, values))
-            cleared += 1
-    return {"status": "success", "rows_processed": len(new_parts) and rows.count(), "partitions_cleared": cleared}
+    staged = scratch_path(spark, "ticket_refresh")
+    newest_versions(ticket_rows(feed, as_of)).write.parquet(staged)
+    rows, old = spark.read.parquet(staged), read_target(spark, target_path)
+    parts = lambda df: {tuple(r) for r in df.select(*PARTITION_COLUMNS).distinct().collect()}
+    emptied = parts(old) - parts(rows) if old is not None and old.columns else set()
+    M.swap_partitions(spark, target_path, staged, PARTITION_COLUMNS, sorted(emptied, key=repr))
+    return {"status": "success", "rows_processed": rows.count(), "partitions_cleared": len(emptied)}
 
 
 def landed_rows(feed: DataFrame, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:

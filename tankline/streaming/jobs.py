@@ -54,11 +54,11 @@ def upsert_newest(spark: SparkSession, rows: DataFrame, target_path: str) -> dic
     delivery is safe, and the result does not depend on how the stream is cut.
     """
     incoming = rows.withColumn("__src", F.lit(1))
-    if not M.path_exists(spark, target_path):
+    target = M.open_target(spark, target_path)
+    if target is None:
         winners = M.latest_per_key(incoming, LINE_KEY, _version_then_source()).drop("__src")
         write_parquet(winners, target_path, partition_by=PARTITION_COLUMNS, partition_overwrite="dynamic")
         return {"status": "success"}
-    target = spark.read.option("mergeSchema", "true").parquet(target_path)
     keys = incoming.select(*[F.col(k).alias(f"__b_{k}") for k in LINE_KEY]).distinct()
     current = (target.join(keys, M.key_condition(target, keys, LINE_KEY, "__b_"), "left_semi")
                .withColumn("__src", F.lit(0)))

@@ -1,10 +1,13 @@
 """The closed-form backfill equals running one incremental load per landing date."""
 
+import pytest
 from pyspark.sql import functions as F
 
+from tankline.operators import merge as M
 from tankline.plans.ticket_load import ticket_spec
 from tankline.plans.ticket_merge import backfill_result, read_target, replay_daily_loads
 from tankline.session import scratch_path
+from tankline.sources import sinks
 
 from .conftest import rows_of_spark
 
@@ -66,3 +69,41 @@ def test_unreadable_target_is_reported_not_replaced(spark, tmp_path):
     report = run_ticket_incremental(spark, _feed(spark), str(target), raise_errors=False)
     assert report["status"] == "failed"
     assert junk.read_bytes() == b"not parquet"
+
+
+@pytest.mark.parametrize("stop", ["before writing", "before clearing", "before closing the record"])
+def test_interrupted_merge_is_finished_by_the_next_run(spark, monkeypatch, stop):
+    path, columns = scratch_path(spark, "interrupted"), "k int, p string, v int"
+    rows = spark.createDataFrame([(1, "a", 0), (2, "a", 0), (3, "b", 0)], columns)
+    sinks.write_parquet(rows, path, partition_by=["p"])
+    batch = spark.createDataFrame([(3, "a", 1)], columns)  # moves a row, so that partition b becomes empty
+    write, record = sinks.write_parquet, M._record_swap
+
+    def stopped_write(*args, **options):
+        if stop == "before clearing":
+            write(*args, **options)
+        raise RuntimeError("stopped")
+
+    def stopped_record(session, target, swap):
+        if not swap:
+            raise RuntimeError("stopped")
+        record(session, target, swap)
+
+    if stop == "before closing the record":
+        monkeypatch.setattr(M, "_record_swap", stopped_record)
+    else:
+        monkeypatch.setattr(sinks, "write_parquet", stopped_write)
+    with pytest.raises(RuntimeError, match="stopped"):
+        M.replace_partitions(spark, path, M.open_target(spark, path), batch, ["k"], ["p"])
+    monkeypatch.undo()
+    for _ in range(2):
+        got = {(r["k"], r["p"], r["v"]) for r in M.open_target(spark, path).collect()}
+        assert got == {(1, "a", 0), (2, "a", 0), (3, "a", 1)}
+
+
+def test_small_batches_do_not_shuffle_the_target(spark):
+    target = spark.range(100_000).selectExpr("id k", "timestamp_micros(id) t")
+    batch = spark.createDataFrame([(5,), (200_000,)], "k long").selectExpr("k", "timestamp_micros(0) t")
+    assert [r["k"] for r in M.new_only(target, batch, ["k"]).collect()] == [200_000]
+    assert [r["k"] for r in M.existing_only(target, batch, ["k"]).collect()] == [5]
+    assert [r["k"] for r in M.not_older_than_target(target, batch, ["k"], "t").collect()] == [200_000]
