@@ -174,12 +174,15 @@ def standardize(df: DataFrame, spec: dict) -> DataFrame:
     return df
 
 
-def transform(df: DataFrame, spec: dict, as_of: datetime) -> DataFrame:
-    """The full chain: standardize, keep rows passing every gate, add audit columns."""
+def transform(df: DataFrame, spec: dict, as_of: datetime, reference_tables: dict | None = None) -> DataFrame:
+    """The full chain: standardize, keep rows passing every gate, add audit columns.
+
+    ``reference_tables`` holds the master tables that foreign-key gates name.
+    """
     from tankline.operators.gates import apply_gates
 
     df = standardize(df, spec)
-    df = apply_gates(df, gates_of(spec))
+    df = apply_gates(df, gates_of(spec), reference_tables)
     if spec.get("audit", True):
         df = add_audit_columns(df, as_of)
     return df

@@ -22,16 +22,17 @@ TARGET_COLUMNS = ["id", "customer_id", "old_col_name", "amount", "status", "coun
 
 
 def run_record_load(spark: SparkSession, source_path: str, target_path: str, as_of: datetime = DEFAULT_AS_OF,
-                    spec: dict | str = "record_pipeline") -> int:
+                    spec: dict | str = "record_pipeline", reference_tables: dict | None = None) -> int:
     """Extract, transform and load one landing month as the spec describes; returns rows written."""
     spec = load_spec(spec) if isinstance(spec, str) else spec
-    df = transform(scan_spec(spark, source_path, spec["extract"]), spec["transform"], as_of)
+    df = transform(scan_spec(spark, source_path, spec["extract"]), spec["transform"], as_of, reference_tables)
     load = spec["load"]
     written = Observation("record_load")
     kept = df.observe(written, F.count(F.lit(1)).alias("n"))
     write_parquet(kept, target_path, mode=load.get("mode", "overwrite"), partition_by=load.get("partition_by"),
                   compression=load.get("compression", "snappy"),
-                  partition_overwrite=load.get("partition_overwrite", "dynamic"))
+                  partition_overwrite=load.get("partition_overwrite", "dynamic"),
+                  coalesce_partitions=load.get("coalesce_partitions"), options=load.get("options"))
     return int(written.get.get("n", 0))
 
 

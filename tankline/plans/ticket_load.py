@@ -93,7 +93,7 @@ def run_ticket_load(
             partition_by=load.get("partition_by"),
             compression=load.get("compression", "snappy"),
             partition_overwrite=load.get("partition_overwrite", "dynamic"),
-            max_records_per_file=(load.get("options") or {}).get("maxRecordsPerFile"),
+            options=load.get("options"),
             coalesce_partitions=load.get("coalesce_partitions"),
         )
         status = "success"
@@ -111,6 +111,26 @@ def run_ticket_load(
     }
 
 
+RUN_LOG_SCHEMA = ("rows_extracted bigint, rows_loaded bigint, rows_rejected bigint, status string, "
+                  "duration_seconds double, rows_per_second double")
+
+
+def run_logged_load(spark: SparkSession, feed_path: str, target_path: str, log_path: str,
+                    as_of: datetime = DEFAULT_AS_OF) -> dict:
+    """A full load that adds its metrics to a run log; a failed one leaves a row too, and then raises."""
+    started, failure = time.perf_counter(), None
+    try:
+        metrics = run_ticket_load(spark, feed_path, target_path, as_of)
+    except Exception as exc:
+        failure = exc
+        metrics = {"rows_extracted": 0, "rows_loaded": 0, "rows_rejected": 0, "status": "failed",
+                   "duration_seconds": time.perf_counter() - started, "rows_per_second": 0.0}
+    spark.createDataFrame([metrics], RUN_LOG_SCHEMA).write.mode("append").parquet(log_path)
+    if failure is not None:
+        raise failure
+    return metrics
+
+
 CHANGE_COLUMNS = {"cdc_timestamp": "timestamp", "cdc_operation": "string"}
 
 
@@ -143,11 +163,7 @@ def ticket_batch_load(spark: SparkSession, tables_dir: str, as_of: datetime = DE
 def load_run_metrics(spark: SparkSession, tables_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """Metrics of one full load run, stored as a run-log row next to the output."""
     run = scratch_path(spark, "ticket_load_run")
-    metrics = run_ticket_load(spark, table_path(tables_dir, "ticket_feed"), f"{run}/target", as_of)
-    schema = ("rows_extracted bigint, rows_loaded bigint, rows_rejected bigint, status string, "
-              "duration_seconds double, rows_per_second double")
-    log = spark.createDataFrame([metrics], schema=schema)
-    log.write.mode("append").parquet(f"{run}/run_log")
+    run_logged_load(spark, table_path(tables_dir, "ticket_feed"), f"{run}/target", f"{run}/run_log", as_of)
     return spark.read.parquet(f"{run}/run_log")
 
 

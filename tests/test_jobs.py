@@ -1,15 +1,17 @@
 """Jobs without a restatement in SQL, on small rows with results worked out by hand."""
 
-from datetime import date
+from datetime import date, datetime
 from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
+from tankline.operators.transform import transform
 from tankline.plans.ticket_forecast import forecast_pass_rates
 from tankline.plans.ticket_io import StagePipeline
-from tankline.plans.ticket_load import standardize_formats
+from tankline.plans.ticket_load import run_logged_load, standardize_formats
 from tankline.plans.ticket_quality import custom_rule_suite, ticket_rule_results
+from tankline.session import scratch_path
 
 
 def test_formats_become_dates_numbers_and_names(spark):
@@ -48,3 +50,17 @@ def test_user_rules_run_beside_the_built_in_ones(spark, data_dir):
     below = spark.read.parquet(f"{tables}/ticket_loaded.parquet").where("total_amount_usd < total_amount").count()
     assert (rows[-2]["rule_name"], rows[-2]["failed_count"]) == ("usd_not_below_local_amount", below)
     assert rows[-1]["rule_name"] == "every_fuel_present"
+
+
+def test_failed_loads_are_logged(spark):
+    log = scratch_path(spark, "run-log")
+    with pytest.raises(Exception, match="no-such-feed"):
+        run_logged_load(spark, scratch_path(spark, "no-such-feed"), scratch_path(spark, "target"), log)
+    assert [r["status"] for r in spark.read.parquet(log).collect()] == ["failed"]
+
+
+def test_a_spec_can_ask_for_keys_of_a_master_table(spark):
+    rows = spark.createDataFrame([("a", 1), ("b", 2), (None, 3)], "k string, n int")
+    spec = {"gates": [{"type": "referential_integrity", "check_table": "masters", "foreign_key": "k"}], "audit": False}
+    out = transform(rows, spec, datetime(2025, 1, 1), {"masters": spark.createDataFrame([("b",)], "k string")})
+    assert [r["n"] for r in out.collect()] == [2]
