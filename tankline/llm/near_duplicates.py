@@ -7,9 +7,10 @@ tables of 6 hashes for the price of 84 hashes instead of 1,176. Two sets with a
 similarity of 0.75 share a table with probability 0.999, and sets that share
 little do so hardly ever.
 
-Documents that share a table are candidates. They are gathered into groups, and
-within a group all pairs are compared on their full sets, block by block, so
-that no task holds a large group and no link inside a group is missed.
+Documents that share a table are candidates. They are gathered into groups, whose
+documents are compared on their full sets, block by block, so that no task holds
+a large group. Pairs that other links already connect may be left out; no link
+that connects anything is missed.
 """
 
 from __future__ import annotations
@@ -18,10 +19,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tankline.llm.components import connected_components, in_block_pairs, spanning_links, table_links
+from tankline.llm.components import connected_components, spanning_links, table_links
 from tankline.llm.frames import others, stage
 from tankline.llm.tokens import text_slices
 from tankline.llm.words import Words, distinct, mix, runs
@@ -79,20 +80,30 @@ def _sketch(docs: DataFrame) -> DataFrame:
 
 
 def _candidates(classes: DataFrame) -> DataFrame:
-    """Links (a, b) from each class to the smallest one in each of its tables, for tables that several share."""
+    """Links (a, b) that connect all classes that share a table.
+
+    Each class first finds the smallest one, its lead, with which it shares one of
+    the tables (i, i). The other tables are then looked at once per lead, not once
+    per class, so that large groups of near copies cost little more than their size.
+    """
     keys = classes.select("node", F.posexplode("left_keys").alias("i", "k"))
     shared = keys.groupBy("i", "k").agg(F.min("node").alias("a"), F.max("node").alias("b")).where("a < b")
     likely = keys.join(shared.select("i", "k"), ["i", "k"]).select("node").distinct()
-    tables = (classes.join(likely, "node").select("node", F.posexplode("left_keys").alias("i", "k"), "right_keys")
-              .select("node", "i", "k", F.posexplode("right_keys").alias("j", "m"))
-              .select("node", F.xxhash64("i", "j", "k", "m").alias("key")))
-    return table_links(tables)
+    likely = classes.join(likely, "node").checkpoint()
+    few = likely.select("node", F.posexplode(F.arrays_zip("left_keys", "right_keys")).alias("i", "k"))
+    few = few.select("node", F.xxhash64("i", "k.left_keys", "k.right_keys").alias("key"))
+    lead = few.join(few.groupBy("key").agg(F.min("node").alias("lead")), "key").groupBy("node").agg(F.min("lead").alias("lead"))
+    lead = lead.checkpoint()
+    tables = (likely.join(lead, "node").select("lead", F.posexplode("left_keys").alias("i", "k"), "right_keys")
+              .select("lead", "i", "k", F.posexplode("right_keys").alias("j", "m"))
+              .select(F.col("lead").alias("node"), F.xxhash64("i", "j", "k", "m").alias("key")).distinct())
+    return table_links(tables).union(lead.where("node <> lead"))
 
 
 def _compare(batch: pa.Table, percent: int) -> pa.Table:
     """Links that connect what similarity connects among the documents of one pair of blocks."""
     sets, ends = shingle_sets(batch.column("text").combine_chunks())
-    node, block = batch.column("node").to_numpy(), batch.column("block").to_numpy()
+    node = batch.column("node").to_numpy()
     n = np.diff(ends, prepend=0)
     owner, order = np.repeat(np.arange(len(n)), n), np.argsort(sets, kind="stable")
     value, who = sets[order], owner[order]
@@ -107,13 +118,69 @@ def _compare(batch: pa.Table, percent: int) -> pa.Table:
         has[who[own], column[own] - start] = 1
         shared += has @ has.T
     linked = 100 * shared >= percent * (n[:, None] + n[None, :] - shared)
-    if block.min() != block.max():
+    if batch.column("low")[0] != batch.column("high")[0]:
+        block = batch.column("block").to_numpy()
         linked &= block[:, None] != block[None, :]
     a, b = np.nonzero(np.triu(linked, 1))
     keep = np.array(spanning_links(a.tolist(), b.tolist(), len(n)), np.int64).reshape(-1, 2)
     return pa.table({"a": node[keep[:, 0]], "b": node[keep[:, 1]]})
 
 
+def _links(docs: DataFrame, dealt: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) among documents dealt into blocks: (node, component, block, first, last).
+
+    A document meets those of the blocks ``first`` to ``last``. If its own ``block``
+    is NULL, it is a guest in each of them and meets all that are there.
+    """
+    texts = docs.select(F.col("doc_id").alias("node"), "text").join(dealt, "node")
+    texts = texts.withColumn("other", F.explode(F.sequence("first", "last"))).select(
+        "node", "text", "component", "block", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
+    return texts.groupBy("component", "low", "high").applyInArrow(lambda t: _compare(t, percent), "a long, b long")
+
+
+def _group_links(docs: DataFrame, members: DataFrame, percent: int, block_rows: int, block_shingles: int) -> DataFrame:
+    """Links (a, b) that connect what similarity connects within each candidate group (node, component, n).
+
+    Groups are dealt into blocks, which are compared within, each together with
+    the same few documents of its group. That connects most groups of near copies
+    as a whole. Only documents outside the largest connected part of their group
+    are then compared with all the others, so a group costs its size times the
+    number of those, not its size squared.
+    """
+
+    def blocks(rows: str, shingles: str) -> Column:
+        return F.greatest(F.ceil(F.col(rows) / block_rows), F.ceil(F.col(shingles) / block_shingles)).cast("int")
+
+    def dealt(n: Column, salt: int) -> Column:
+        return F.pmod(F.xxhash64("node", F.lit(salt)), n).cast("int")
+
+    size = members.groupBy("component").agg(F.count(F.lit(1)).alias("rows"), F.sum("n").alias("all"))
+    wide = members.join(size.select("component", blocks("rows", "all").alias("blocks")), "component").checkpoint()
+    # The smallest document and about an eighth of a block's number visit all blocks.
+    guest = (F.col("node") == F.col("component")) | (dealt(8 * F.col("blocks"), 1) == 0)
+    own = dealt(F.col("blocks"), 0)
+    within = _links(docs, wide.select(
+        "node", "component", F.lit(None).cast("int").alias("block"), F.when(guest, 0).otherwise(own).alias("first"),
+        F.when(guest, F.col("blocks") - 1).otherwise(own).alias("last")), percent).checkpoint()
+
+    wide = wide.where("blocks > 1")
+    parts = connected_components(within.join(wide.select(F.col("node").alias("a")), "a", "left_semi"))
+    parts = wide.join(parts.withColumnRenamed("component", "part"), "node", "left")
+    parts = parts.withColumn("part", F.coalesce("part", "node")).checkpoint()
+    largest = parts.groupBy("component", "part").agg(F.count(F.lit(1)).alias("rows"), F.sum("n").alias("all"))
+    most = largest.groupBy("component").agg(
+        F.max(F.struct("rows", "part", "all")).alias("most"), F.sum("rows").alias("rows"), F.sum("all").alias("all"))
+    most = (most.withColumn("rows", F.col("rows") - F.col("most.rows")).withColumn("all", F.col("all") - F.col("most.all"))
+            .where("rows > 0").select("component", F.col("most.part").alias("largest"), blocks("rows", "all").alias("loose"),
+                                      blocks("most.rows", "most.all").alias("firm")))
+    rest = parts.join(most, "component").withColumn("free", F.col("part") != F.col("largest"))
+    across = _links(docs, rest.select(
+        "node", "component",
+        F.when(F.col("free"), dealt(F.col("loose"), 0)).otherwise(F.col("loose") + dealt(F.col("firm"), 0)).alias("block"),
+        F.lit(0).alias("first"), (F.col("loose") + F.when(F.col("free"), F.col("firm")).otherwise(0) - 1).alias("last")), percent)
+    return within.union(across)
+
+
 def duplicate_classes(docs: DataFrame, percent: int = 75, block_rows: int = 64, block_shingles: int = 400_000) -> DataFrame:
     """One row per document: doc_id (a long), n_shingles, component_id, kept.
 
@@ -131,11 +198,8 @@ def duplicate_classes(docs: DataFrame, percent: int = 75, block_rows: int = 64,
     classes = classes.dropDuplicates([*same, "node"]).checkpoint()
     groups = connected_components(_candidates(classes)).checkpoint()
 
-    members = groups.join(classes.select("node", "n_shingles").groupBy("node").agg(F.sum("n_shingles").alias("n")), "node")
-    texts = docs.select(F.col("doc_id").alias("node"), "text").join(members, "node")
-    pairs = in_block_pairs(texts, "n", block_rows, block_shingles)
-    links = pairs.groupBy("component", "low", "high").applyInArrow(lambda t: _compare(t, percent), "a long, b long")
-
+    members = groups.join(classes.groupBy("node").agg(F.sum("n_shingles").alias("n")), "node")
+    links = _group_links(docs, members, percent, block_rows, block_shingles)
     copies = some.join(classes.select(*same, "node"), same).where("doc_id <> node")
     found = connected_components(links.union(copies.select("doc_id", "node")))
     out = sketch.select("doc_id", "n_shingles").join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left")

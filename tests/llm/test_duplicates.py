@@ -43,6 +43,8 @@ def test_text_classes_equal_all_pairs(spark):
     rows = near_duplicates.duplicate_classes(docs).collect()
     assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in rows} == {
         i: (len(sets[i]), want[i]) for i in range(len(texts))}
+    in_small_blocks = near_duplicates.duplicate_classes(docs, block_rows=3).collect()
+    assert {r["doc_id"]: r["component_id"] for r in in_small_blocks} == want
     assert near_duplicates.keep_one_of_each(docs).count() == len(set(want.values()))
     assert near_duplicates.duplicate_classes(docs.limit(0)).count() == 0
 
