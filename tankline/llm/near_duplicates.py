@@ -123,29 +123,35 @@ def _compare(batch: pa.Table, percent: int) -> pa.Table:
         linked &= block[:, None] != block[None, :]
     a, b = np.nonzero(np.triu(linked, 1))
     keep = np.array(spanning_links(a.tolist(), b.tolist(), len(n)), np.int64).reshape(-1, 2)
-    return pa.table({"a": node[keep[:, 0]], "b": node[keep[:, 1]]})
+    guests, part = np.flatnonzero(batch.column("guest").to_numpy()), np.arange(len(n))
+    for i, j in keep if len(guests) else ():
+        part[part == part[j]] = part[i]
+    who, guest = np.nonzero(part[:, None] == part[None, guests])
+    return pa.table({"a": np.concatenate([node[keep[:, 0]], node[who]]),
+                     "b": np.concatenate([node[keep[:, 1]], node[guests[guest]]])})
 
 
-def _links(docs: DataFrame, dealt: DataFrame, percent: int) -> DataFrame:
-    """Links (a, b) among documents dealt into blocks: (node, component, block, first, last).
+def _links(dealt: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) among texts dealt into blocks: (node, text, component, guest, block, first, last).
 
-    A document meets those of the blocks ``first`` to ``last``. If its own ``block``
-    is NULL, it is a guest in each of them and meets all that are there.
+    A text meets those of the blocks ``first`` to ``last``; if its own ``block`` is
+    NULL, it meets all that are there. Whatever a guest is connected with in a
+    block also gets a link to the guest itself.
     """
-    texts = docs.select(F.col("doc_id").alias("node"), "text").join(dealt, "node")
-    texts = texts.withColumn("other", F.explode(F.sequence("first", "last"))).select(
-        "node", "text", "component", "block", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
-    return texts.groupBy("component", "low", "high").applyInArrow(lambda t: _compare(t, percent), "a long, b long")
+    pairs = dealt.withColumn("other", F.explode(F.sequence("first", "last"))).select(
+        "node", "text", "component", "guest", "block",
+        F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
+    return pairs.groupBy("component", "low", "high").applyInArrow(lambda t: _compare(t, percent), "a long, b long")
 
 
 def _group_links(docs: DataFrame, members: DataFrame, percent: int, block_rows: int, block_shingles: int) -> DataFrame:
     """Links (a, b) that connect what similarity connects within each candidate group (node, component, n).
 
     Groups are dealt into blocks, which are compared within, each together with
-    the same few documents of its group. That connects most groups of near copies
-    as a whole. Only documents outside the largest connected part of their group
-    are then compared with all the others, so a group costs its size times the
-    number of those, not its size squared.
+    the same few guests from its group. The guest that most documents turn out to
+    be connected with stands for all of them. Only the others are then compared
+    with the whole group, so a group costs its size times the number of those, not
+    its size squared.
     """
 
     def blocks(rows: str, shingles: str) -> Column:
@@ -155,30 +161,32 @@ def _group_links(docs: DataFrame, members: DataFrame, percent: int, block_rows:
         return F.pmod(F.xxhash64("node", F.lit(salt)), n).cast("int")
 
     size = members.groupBy("component").agg(F.count(F.lit(1)).alias("rows"), F.sum("n").alias("all"))
-    wide = members.join(size.select("component", blocks("rows", "all").alias("blocks")), "component").checkpoint()
+    members = members.join(size.select("component", blocks("rows", "all").alias("blocks")), "component")
     # The smallest document and about an eighth of a block's number visit all blocks.
-    guest = (F.col("node") == F.col("component")) | (dealt(8 * F.col("blocks"), 1) == 0)
+    chosen = (F.col("node") == F.col("component")) | (dealt(8 * F.col("blocks"), 1) == 0)
+    members = members.withColumn("guest", (F.col("blocks") > 1) & chosen)
+    texts = stage(docs.select(F.col("doc_id").alias("node"), "text").join(members, "node"), "duplicate-candidates")
     own = dealt(F.col("blocks"), 0)
-    within = _links(docs, wide.select(
-        "node", "component", F.lit(None).cast("int").alias("block"), F.when(guest, 0).otherwise(own).alias("first"),
-        F.when(guest, F.col("blocks") - 1).otherwise(own).alias("last")), percent).checkpoint()
-
-    wide = wide.where("blocks > 1")
-    parts = connected_components(within.join(wide.select(F.col("node").alias("a")), "a", "left_semi"))
-    parts = wide.join(parts.withColumnRenamed("component", "part"), "node", "left")
-    parts = parts.withColumn("part", F.coalesce("part", "node")).checkpoint()
-    largest = parts.groupBy("component", "part").agg(F.count(F.lit(1)).alias("rows"), F.sum("n").alias("all"))
-    most = largest.groupBy("component").agg(
-        F.max(F.struct("rows", "part", "all")).alias("most"), F.sum("rows").alias("rows"), F.sum("all").alias("all"))
-    most = (most.withColumn("rows", F.col("rows") - F.col("most.rows")).withColumn("all", F.col("all") - F.col("most.all"))
-            .where("rows > 0").select("component", F.col("most.part").alias("largest"), blocks("rows", "all").alias("loose"),
-                                      blocks("most.rows", "most.all").alias("firm")))
-    rest = parts.join(most, "component").withColumn("free", F.col("part") != F.col("largest"))
-    across = _links(docs, rest.select(
-        "node", "component",
-        F.when(F.col("free"), dealt(F.col("loose"), 0)).otherwise(F.col("loose") + dealt(F.col("firm"), 0)).alias("block"),
-        F.lit(0).alias("first"), (F.col("loose") + F.when(F.col("free"), F.col("firm")).otherwise(0) - 1).alias("last")), percent)
-    return within.union(across)
+    within = _links(texts.select(
+        "node", "text", "component", "guest", F.lit(None).cast("int").alias("block"),
+        F.when(F.col("guest"), 0).otherwise(own).alias("first"),
+        F.when(F.col("guest"), F.col("blocks") - 1).otherwise(own).alias("last")), percent).checkpoint()
+
+    wide = texts.where("blocks > 1").select("node", "component", "n", "guest").distinct()
+    met = within.join(wide.where("guest").select(F.col("node").alias("b"), "component"), "b")
+    best = met.groupBy("component", "b").agg(F.count(F.lit(1)).alias("met")).groupBy("component").agg(F.max_by("b", "met").alias("b"))
+    firm = within.join(best, "b").select(F.col("a").alias("node"), F.lit(False).alias("free")).distinct()
+    wide = wide.join(firm, "node", "left").withColumn("free", F.coalesce("free", F.lit(True))).checkpoint()
+    count = {f"{kind}_{name}": F.sum(F.when(F.col("free") == (kind == "free"), value).otherwise(0))
+             for kind in ("free", "firm") for name, value in (("rows", F.lit(1)), ("all", F.col("n")))}
+    rest = wide.groupBy("component").agg(*[total.alias(name) for name, total in count.items()]).where("free_rows > 0")
+    rest = wide.join(rest.select("component", blocks("free_rows", "free_all").alias("loose"),
+                                 blocks("firm_rows", "firm_all").alias("tight")), "component")
+    across = texts.select("node", "text").join(rest.select(
+        "node", "component", F.lit(False).alias("guest"),
+        F.when(F.col("free"), dealt(F.col("loose"), 0)).otherwise(F.col("loose") + dealt(F.col("tight"), 0)).alias("block"),
+        F.lit(0).alias("first"), (F.col("loose") + F.when(F.col("free"), F.col("tight")).otherwise(0) - 1).alias("last")), "node")
+    return within.union(_links(across, percent))
 
 
 def duplicate_classes(docs: DataFrame, percent: int = 75, block_rows: int = 64, block_shingles: int = 400_000) -> DataFrame:
