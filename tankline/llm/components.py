@@ -11,14 +11,14 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     Each round first points what a node is linked to, and the node itself, to the
     smallest of them, then all larger neighbours of a node to the smallest one,
-    until nothing changes. The number of rounds follows the logarithm of the
+    until all nodes point straight to the smallest one. The number of rounds follows the logarithm of the
     longest path. Starting with the smaller side leaves about one link per node
     for all later steps, even if nodes came with many. Links live in the shared
     checkpoint folder between rounds, and minima are combined before the shuffle.
     """
     edges = links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
-    edges, before = edges.checkpoint(), None
-    while True:
+    edges = edges.checkpoint()
+    while not _settled(edges):
         low = edges.groupBy("a").agg(F.min("b").alias("low"))
         moved = edges.join(low, "a").where("b <> low").select(F.col("b").alias("a"), F.col("low").alias("b"))
         edges = moved.union(low).distinct()
@@ -26,21 +26,25 @@ def connected_components(links: DataFrame) -> DataFrame:
         low = both.groupBy("a").agg(F.min("b").alias("low")).select("a", F.least("a", "low").alias("low"))
         edges = both.where("b > a").join(low, "a").select(F.col("b").alias("a"), F.col("low").alias("b"))
         edges = edges.distinct().checkpoint()
-        now = tuple(edges.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("a", "b"))).first())
-        if now == before:
-            break
-        before = now
     top = edges.select(F.col("b").alias("node")).distinct().select("node", F.col("node").alias("component"))
     return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).union(top)
 
 
+def _settled(edges: DataFrame) -> bool:
+    """Whether every node has one link at most, and none to a node that has one itself."""
+    ends = edges.select(F.col("a").alias("node"), F.lit(1).alias("out"), F.lit(0).alias("into")).union(
+        edges.select("b", F.lit(0), F.lit(1)))
+    ends = ends.groupBy("node").agg(F.sum("out").alias("out"), F.max("into").alias("into"))
+    return not ends.agg(F.max(F.expr("out > 1 or (out = 1 and into = 1)"))).first()[0]
+
+
 def table_links(tables: DataFrame) -> DataFrame:
     """Links (a, b) from each ``node`` to the smallest one with the same ``key``: all that share a key hang together.
 
-    As many links as rows come out, however many nodes share a key.
+    At most as many links as rows come out, however many nodes share a key; some may repeat.
     """
     first = tables.groupBy("key").agg(F.min("node").alias("b"), F.max("node").alias("most")).where("b < most")
-    return tables.join(first.select("key", "b"), "key").where("node <> b").select(F.col("node").alias("a"), "b").distinct()
+    return tables.join(first.select("key", "b"), "key").where("node <> b").select(F.col("node").alias("a"), "b")
 
 
 def spanning_links(a: list[int], b: list[int], n: int) -> list[tuple[int, int]]:
