@@ -1,13 +1,14 @@
-"""Log probabilities of texts under a bigram model kept in an Elias-Fano trie.
-
-Words and pairs of neighbours are counted over the whole training corpus. The
-model then lies in files under the shared checkpoint folder, cut by ranges of
-keys. One level holds the words with their counts and how much probability each
-leaves to words not seen after it. The other holds, for each context, the words
-that followed it at least twice: rising pointers in Elias-Fano code lead from a
-context to its successors, which are searched within that stretch alone, and each
-has its smoothed probability as a 16-bit code. Scoring tasks map the files, so
-the workers of a machine share one copy in its page cache and read what they need.
+"""Log probabilities of texts under a trigram model kept in an Elias-Fano trie.
+
+Words, pairs and triples of neighbours are counted over the whole training corpus,
+and all of them are stored. The model then lies in files under the shared
+checkpoint folder, cut by ranges of keys. One level holds the words with their
+counts. Below it lies a trie: rising pointers in Elias-Fano code lead from a word
+to the words that followed it, and from each such pair to the words that followed
+the pair. Successors are searched within their stretch alone. Probabilities come
+from the counts by absolute discounting: what a context leaves over goes to the
+context that is one word shorter. Scoring tasks map the files, so the workers of a
+machine share one copy in its page cache and read what they need.
 """
 
 from __future__ import annotations
@@ -30,9 +31,9 @@ from tankline.plans import read_table
 from tankline.session import scratch_path
 
 START, END = 1, 2  # stand before the first and after the last word of a text
-DISCOUNT, LEAST = 0.75, 2
-SCALE = 4096  # codes per power of ten of a probability
-FLUSH = 4_000_000
+DISCOUNT = 0.75
+FLUSH = 4_000_000  # tokens that a task counts at once
+SAMPLE = 20_000  # texts from which the ranges of the trie's files are estimated
 
 
 def token_ids(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -68,48 +69,113 @@ def _count_words(docs: DataFrame) -> DataFrame:
     return docs.select("text").mapInArrow(run, "token long, n long").groupBy("token").agg(F.sum("n").alias("n"))
 
 
-def _count_pairs(docs: DataFrame, shards: int) -> DataFrame:
-    """(pair, n) for pairs of neighbours seen at least LEAST times; a pair is the two tokens' marks.
+def _triples(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Each token's pair with the token before it, and the mark of the token after it, 0 after a text's end."""
+    tokens, before, ends = token_ids(texts)
+    after = np.append(_mark(tokens[1:]), 0)
+    after[ends - 1] = 0
+    return _mark(before) << 32 | _mark(tokens), after
 
-    Tasks send each shard its pairs as packed arrays, so a pair costs its 8 bytes.
+
+def _count(pairs: np.ndarray, after: np.ndarray, counts: np.ndarray | None = None) -> tuple[np.ndarray, ...]:
+    """The distinct triples in rising order as (pair, word after it, count)."""
+    distinct, which = np.unique(pairs, return_inverse=True)
+    keys = which << 31 | after
+    keys, counts = np.unique(keys, return_counts=True) if counts is None else _summed(keys, counts)
+    return distinct[keys >> 31], keys & 0x7FFFFFFF, counts
+
+
+def _cuts(docs: DataFrame, texts: int, shards: int) -> np.ndarray:
+    """Pairs that cut the triples of ``docs`` into about equal ranges."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches, "text"):
+            pairs = _count(*_triples(batch.column("text")))[0]
+            yield pa.record_batch([pa.array([pairs[len(pairs) % 16 // 2::16].tobytes()], pa.binary())], ["pairs"])
+
+    some = docs.select("text").sample(min(1.0, SAMPLE / max(texts, 1)), 0).mapInArrow(run, "pairs binary").collect()
+    pairs = np.sort(np.frombuffer(b"".join(r["pairs"] for r in some), np.int64))
+    return np.unique(pairs[np.arange(1, shards) * len(pairs) // shards]) if len(pairs) else pairs
+
+
+def _write_trie(docs: DataFrame, cuts: np.ndarray, folder: str) -> DataFrame:
+    """Counts all triples and writes the trie, one file for each range.
+
+    Returns, for each file and first word in it, (shard, name, context, total,
+    successors). Tasks send each range its triples as packed arrays in rising
+    order, which compress well.
     """
+    columns = ["first", "second", "third", "n"]
 
-    def packed(keys: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
-        shard = (keys * -7046029254386353131 >> 20) % shards
-        order = np.lexsort((counts == 1, shard))
-        keys, counts, shard = keys[order], counts[order], shard[order]
-        at = np.searchsorted(shard, np.arange(shards + 1))
+    def packed(held: list) -> pa.RecordBatch:
+        pairs, after, counts = _count(*map(np.concatenate, zip(*held)))
+        at = [0, *np.searchsorted(pairs, cuts), len(pairs)]
         some = np.flatnonzero(np.diff(at))
-        return pa.record_batch([
-            pa.array(some.astype(np.int32)),
-            pa.array([keys[at[s]:at[s + 1]].tobytes() for s in some], pa.binary()),
-            pa.array([(c := counts[at[s]:at[s + 1]])[c > 1].astype(np.int32).tobytes() for s in some], pa.binary())],
-            ["shard", "pairs", "counts"])
+        return pa.record_batch([pa.array(some.astype(np.int32)), *(
+            pa.array([v[at[s]:at[s + 1]].astype(np.int32).tobytes() for s in some], pa.binary())
+            for v in (pairs >> 32, pairs & 0xFFFFFFFF, after, counts))], ["shard", *columns])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
         for batch in text_slices(batches, "text"):
-            tokens, before, _ = token_ids(batch.column("text"))
-            held.append(np.unique(_mark(before) << 32 | _mark(tokens), return_counts=True))
+            held.append(_triples(batch.column("text")))
             size += len(held[-1][0])
             if size >= FLUSH:
-                yield packed(*_summed(*map(np.concatenate, zip(*held))))
+                yield packed(held)
                 held, size = [], 0
         if held:
-            yield packed(*_summed(*map(np.concatenate, zip(*held))))
+            yield packed(held)
 
     def merge(rows: pa.Table) -> pa.Table:
-        keys, counts = [], []
-        for pairs, more in zip(rows.column("pairs"), rows.column("counts")):
-            keys.append(np.frombuffer(pairs.as_buffer(), np.int64))
-            counts.append(np.ones(len(keys[-1]), np.int32))
-            many = np.frombuffer(more.as_buffer(), np.int32)
-            counts[-1][:len(many)] = many
-        keys, counts = _summed(np.concatenate(keys), np.concatenate(counts).astype(np.int64))
-        return pa.table({"pair": keys[counts >= LEAST], "n": counts[counts >= LEAST]})
+        first, second, after, counts = (
+            np.concatenate([np.frombuffer(v.as_buffer(), np.int32) for v in rows.column(c)]).astype(np.int64) for c in columns)
+        pairs, after, counts = _count(first << 32 | second, after, counts)
+        pairs, to_after = np.unique(pairs, return_index=True)
+        each = np.add.reduceat(counts, to_after)
+        context, to_pair = np.unique(pairs >> 32, return_index=True)
+        name = f"{folder}/trie-{uuid.uuid4().hex}"
+        _save(name, {"first": context.astype(np.int32), "second": (pairs & 0xFFFFFFFF).astype(np.int32),
+                     "third": after.astype(np.int32), "pair_count": _small(each), "count": _small(counts),
+                     **_pointers("second", np.append(to_pair, len(pairs))), **_pointers("third", np.append(to_after, len(after)))})
+        return pa.table({"shard": pa.repeat(rows.column("shard")[0], len(context)), "name": pa.repeat(name, len(context)),
+                         "context": context, "total": np.add.reduceat(each, to_pair),
+                         "successors": np.diff(to_pair, append=len(pairs))})
+
+    sent = docs.select("text").mapInArrow(run, "shard int, first binary, second binary, third binary, n binary")
+    return sent.groupBy("shard").applyInArrow(merge, "shard int, name string, context long, total long, successors long")
+
+
+def _small(counts: np.ndarray) -> np.ndarray:
+    return counts.astype(np.min_scalar_type(counts.max()))
 
-    sent = docs.select("text").mapInArrow(run, "shard int, pairs binary, counts binary")
-    return sent.groupBy("shard").applyInArrow(merge, "pair long, n long")
+
+def _pointers(level: str, starts: np.ndarray) -> dict[str, np.ndarray]:
+    return {f"{level}_{k}": v for k, v in elias_fano.encode(starts).items()}
+
+
+def _stretch(part: dict[str, np.ndarray], level: str, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where the successors on that level begin and end for the entries at these places of the level above."""
+    code = {k: part[f"{level}_{k}"] for k in ("high", "ranks", "low", "width")}
+    return elias_fano.access(code, at), elias_fano.access(code, at + 1)
+
+
+def _search(values: np.ndarray, low: np.ndarray, end: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The place of each wanted value within its own rising stretch of ``values``, and whether it is there."""
+    high = end
+    while (open_ := low < high).any():
+        middle = (low + high) >> 1
+        less = open_ & (values[np.minimum(middle, len(values) - 1)] < wanted)
+        low, high = np.where(less, middle + 1, low), np.where(open_ & ~less, middle, high)
+    at = np.minimum(low, len(values) - 1)
+    return at, (low < end) & (values[at] == wanted)
+
+
+def _save(name: str, arrays: dict[str, np.ndarray]) -> None:
+    """Writes arrays of any lengths as one file that can be mapped."""
+    lists = [pa.LargeListArray.from_arrays(pa.array([0, len(v)], pa.int64()), pa.array(v)) for v in arrays.values()]
+    batch = pa.record_batch(lists, list(arrays))
+    with pa.ipc.new_file(name, batch.schema) as file:
+        file.write_batch(batch)
 
 
 def _write_parts(rows: DataFrame, key: str, folder: str, arrays: Callable[[pa.Table], dict[str, np.ndarray]]) -> list:
@@ -120,8 +186,7 @@ def _write_parts(rows: DataFrame, key: str, folder: str, arrays: Callable[[pa.Ta
         if held:
             table = pa.Table.from_batches(held)
             name = f"{folder}/{key}-{uuid.uuid4().hex}"
-            for part, values in arrays(table).items():
-                np.save(f"{name}.{part}.npy", values)
+            _save(name, arrays(table))
             yield pa.record_batch([table.column(key).slice(0, 1).combine_chunks(), pa.array([name])], ["low", "name"])
 
     ranges = rows.repartitionByRange(key).sortWithinPartitions(key)
@@ -142,16 +207,17 @@ def local_folder(spark: SparkSession, name: str) -> str:
 class NgramTrie:
     """The model's files, opened when first needed in each worker."""
 
-    def __init__(self, words: list, pairs: list, tokens: int, distinct: int):
-        self.words, self.pairs, self.tokens, self.distinct = words, pairs, tokens, distinct
+    def __init__(self, words: list, trie: list, tokens: int, distinct: int):
+        self.words, self.trie, self.tokens, self.distinct = words, trie, tokens, distinct
 
     def __getstate__(self) -> dict:
         return {k: v for k, v in self.__dict__.items() if k != "open"}
 
-    def _part(self, name: str, *parts: str) -> list[np.ndarray]:
+    def _part(self, name: str) -> dict[str, np.ndarray]:
         opened = self.__dict__.setdefault("open", {})
         if name not in opened:
-            opened[name] = {p: np.load(f"{name}.{p}.npy", mmap_mode="r") for p in parts}
+            batch = pa.ipc.open_file(pa.memory_map(name)).get_batch(0)
+            opened[name] = {c: batch.column(c).values.to_numpy() for c in batch.schema.names}
         return opened[name]
 
     @staticmethod
@@ -162,53 +228,68 @@ class NgramTrie:
             if b > a:
                 yield name, slice(a, b)
 
-    def look_up(self, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """For rising tokens: how often each occurs, and the share it leaves to words not stored after it."""
-        count, left = np.zeros(len(tokens), np.int64), np.ones(len(tokens))
+    def look_up(self, tokens: np.ndarray) -> np.ndarray:
+        """For rising tokens: how often each occurs, how often as a context, and how many words followed it."""
+        out = np.zeros((3, len(tokens)), np.int64)
         for name, own in self._stretches(self.words, tokens):
-            part = self._part(name, "token", "count", "left")
+            part = self._part(name)
             at = np.minimum(np.searchsorted(part["token"], tokens[own]), len(part["token"]) - 1)
             known = part["token"][at] == tokens[own]
-            count[own] = np.where(known, part["count"][at], 0)
-            left[own] = np.where(known, part["left"][at], 1)
-        return count, left
-
-    def after(self, pairs: np.ndarray) -> np.ndarray:
-        """For rising pairs of marks: the stored probability of the second after the first, 0 if there is none."""
-        out = np.zeros(len(pairs))
-        for name, own in self._stretches(self.pairs, pairs):
-            part = self._part(name, "context", "high", "ranks", "low", "width", "next", "code")
-            context, word = pairs[own] >> 32, pairs[own] & 0xFFFFFFFF
-            at = np.minimum(np.searchsorted(part["context"], context), len(part["context"]) - 1)
-            some = np.flatnonzero(part["context"][at] == context)
-            low, end = (elias_fano.access(part, at[some] + i) for i in (0, 1))
-            word, high = word[some], end.copy()
-            while (open_ := low < high).any():
-                middle = (low + high) >> 1
-                less = open_ & (part["next"][np.minimum(middle, len(part["next"]) - 1)] < word)
-                low, high = np.where(less, middle + 1, low), np.where(open_ & ~less, middle, high)
-            at = np.minimum(low, len(part["next"]) - 1)
-            found = (low < end) & (part["next"][at] == word)
-            out[own.start + some[found]] = 10.0 ** (-part["code"][at[found]].astype(np.float64) / SCALE)
+            for row, column in zip(out, ("count", "total", "successors")):
+                row[own] = np.where(known, part[column][at], 0)
         return out
 
+    def find(self, pairs: np.ndarray, owner: np.ndarray, after: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For rising pairs of marks: how often each occurs, and how many words followed it.
+
+        Also how often each word of ``after`` followed the pair whose place is in ``owner``, which rises.
+        """
+        count, successors, triple = (np.zeros(n, np.int64) for n in (len(pairs), len(pairs), len(after)))
+        for name, own in self._stretches(self.trie, pairs):
+            part = self._part(name)
+            context, word = ((pairs[own] >> 32).astype(np.int32), (pairs[own] & 0xFFFFFFFF).astype(np.int32))
+            at = np.minimum(np.searchsorted(part["first"], context), len(part["first"]) - 1)
+            some = np.flatnonzero(part["first"][at] == context)
+            at, found = _search(part["second"], *_stretch(part, "second", at[some]), word[some])
+            some, at = some[found], at[found]
+            low, end = _stretch(part, "third", at)
+            count[own.start + some], successors[own.start + some] = part["pair_count"][at], end - low
+
+            place = np.full(len(word), -1)
+            place[some] = np.arange(len(some))
+            start, stop = np.searchsorted(owner, [own.start, own.stop])
+            place = place[owner[start:stop] - own.start]
+            below = np.flatnonzero(place >= 0)
+            place = place[below]
+            at, found = _search(part["third"], low[place], end[place], after[start + below].astype(np.int32))
+            triple[start + below[found]] = part["count"][at[found]]
+        return count, successors, triple
+
     def score(self, texts: pa.Array) -> dict[str, np.ndarray]:
         """Per text: tokens, known tokens, log10 probability by word frequency alone, and by the model."""
         tokens, before, ends = token_ids(texts)
         every, which = np.unique(np.concatenate([tokens, [START]]), return_inverse=True)
-        count, left = self.look_up(every)
+        count, total, successors = self.look_up(every)
         start, which = which[-1], which[:-1]
         context = np.concatenate([[start], which[:-1]])
         context[ends[:-1]] = start
-        alone = (count + 0.5) / (self.tokens + 0.5 * (self.distinct + 1))
-        stored = np.zeros(len(tokens))
-        likely = np.flatnonzero((left[context] < 1) & (count[which] >= LEAST))
-        pair, back = np.unique(_mark(every[context[likely]]) << 32 | _mark(every[which[likely]]), return_inverse=True)
-        stored[likely] = self.after(pair)[back]
-        chance = stored + left[context] * alone[which]
-        total = lambda x: np.add.reduceat(x, ends - np.diff(ends, prepend=0))
-        return {"n_tokens": np.diff(ends, prepend=0), "n_known": total((count[which] > 0).astype(np.int64)),
-                "base_score": total(np.log10(alone)[which]), "score": total(np.log10(chance))}
+        alone = ((count + 0.5) / (self.tokens + 0.5 * (self.distinct + 1)))[which]
+
+        pairs, pair = np.unique(_mark(before) << 32 | _mark(tokens), return_inverse=True)
+        later = np.flatnonzero(before != START)  # tokens with two words, or the start and a word, before them
+        triples, triple = np.unique(pair[later - 1] << 31 | _mark(tokens[later]), return_inverse=True)
+        pair_count, pair_successors, triple_count = self.find(pairs, triples >> 31, triples & 0x7FFFFFFF)
+
+        def mixed(n: np.ndarray, total: np.ndarray, successors: np.ndarray, shorter: np.ndarray) -> np.ndarray:
+            seen = np.maximum(n - DISCOUNT, 0) + DISCOUNT * successors * shorter
+            return np.where(total > 0, seen / np.maximum(total, 1), shorter)
+
+        chance = mixed(pair_count[pair], total[context], successors[context], alone)
+        above = pair[later - 1]
+        chance[later] = mixed(triple_count[triple], pair_count[above], pair_successors[above], chance[later])
+        per_text = lambda x: np.add.reduceat(x, ends - np.diff(ends, prepend=0))
+        return {"n_tokens": np.diff(ends, prepend=0), "n_known": per_text((count[which] > 0).astype(np.int64)),
+                "base_score": per_text(np.log10(alone)), "score": per_text(np.log10(chance))}
 
 
 def train(docs: DataFrame) -> NgramTrie:
@@ -217,32 +298,24 @@ def train(docs: DataFrame) -> NgramTrie:
     folder = local_folder(spark, "language-model")
     shards = int(spark.conf.get("spark.sql.shuffle.partitions"))
     words = stage(_count_words(docs), "word-counts")
-    pairs = stage(_count_pairs(docs, shards), "pair-counts")
-    size = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
+    texts = F.sum(F.when(F.col("token") == END, F.col("n")))
+    tokens, distinct, texts = words.agg(*(F.coalesce(x, F.lit(0)) for x in (F.sum("n"), F.count(F.lit(1)), texts))).first()
+    cuts = _cuts(docs, texts, shards)
+    written = stage(_write_trie(docs, cuts, folder), "trie-contexts")
+    lows = [0, *cuts.tolist()]
+    trie = sorted((lows[r["shard"]], r["name"]) for r in written.select("shard", "name").distinct().collect())
 
     # A text's start is a context as often as texts end.
     known = words.union(words.where(F.col("token") == END).select(F.lit(START).cast("long"), "n"))
     mark = F.when(F.col("token") < 4, F.col("token")).otherwise(F.shiftright("token", 32))
-    known = known.withColumn("context", mark)
-    kept = pairs.withColumn("context", F.shiftright("pair", 32))
-    mass = kept.groupBy("context").agg(F.sum(F.col("n") - DISCOUNT).alias("mass"))
-    contexts = known.groupBy("context").agg(F.sum("n").alias("total")).join(mass, "context").checkpoint()
-    share = 1 - F.coalesce(F.col("mass") / F.col("total"), F.lit(0.0))
-    levels = stage(known.join(contexts, "context", "left").select("token", "n", share.alias("left")), "model-words")
-    code = F.least(F.ceil(-F.log10((F.col("n") - DISCOUNT) / F.col("total")) * SCALE), F.lit(65535))
-    chances = stage(kept.join(contexts, "context").select("pair", code.cast("int").alias("code")), "model-pairs")
+    contexts = written.groupBy("context").agg(F.sum("total").alias("total"), F.sum("successors").alias("successors"))
+    levels = known.withColumn("context", mark).join(contexts, "context", "left").select(
+        "token", F.col("n").alias("count"), *(F.coalesce(c, F.lit(0)).alias(c) for c in ("total", "successors")))
 
     def word_arrays(t: pa.Table) -> dict[str, np.ndarray]:
-        return {"token": t["token"].to_numpy(), "count": t["n"].to_numpy(), "left": t["left"].to_numpy().astype(np.float32)}
-
-    def pair_arrays(t: pa.Table) -> dict[str, np.ndarray]:
-        pair = t["pair"].to_numpy()
-        context, first = np.unique(pair >> 32, return_index=True)
-        return {"context": context.astype(np.int32), **elias_fano.encode(np.append(first, len(pair))),
-                "next": (pair & 0xFFFFFFFF).astype(np.int32), "code": t["code"].to_numpy().astype(np.uint16)}
+        return {c: t[c].to_numpy() for c in t.column_names}
 
-    return NgramTrie(_write_parts(levels, "token", folder, word_arrays), _write_parts(chances, "pair", folder, pair_arrays),
-                     size[0], size[1])
+    return NgramTrie(_write_parts(stage(levels, "model-words"), "token", folder, word_arrays), trie, tokens, distinct)
 
 
 def score_texts(docs: DataFrame, model: NgramTrie) -> DataFrame:

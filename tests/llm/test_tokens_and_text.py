@@ -1,7 +1,9 @@
 """Token ids, packing, token files, language model and chat format by round trips and plain versions."""
 
 import hashlib
+import math
 import zlib
+from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
@@ -73,6 +75,31 @@ def test_model_prefers_texts_it_knows(spark):
     assert total <= 1  # probabilities of different texts
 
 
+def test_model_stores_every_pair_and_triple(spark):
+    texts = ["a b c", "x b d", "a b c d", "once only", "", None, "x b d a b"]
+    model = language_model.train(documents(spark, texts))
+    count, follow = Counter(), defaultdict(Counter)
+    for text in texts:
+        words = ["<s>", *(text or "").split(), "</s>"]
+        count.update(words[1:])
+        for i in range(1, len(words)):
+            follow[words[i - 1]][words[i]] += 1
+            follow[tuple(words[max(i - 2, 0):i])][words[i]] += i > 1
+
+    def chance(context, word):
+        shorter = chance(context[1:], word) if context else None
+        if shorter is None:
+            return (count[word] + 0.5) / (count.total() + 0.5 * (len(count) + 1))
+        seen = follow[context if len(context) > 1 else context[0]]
+        return (max(seen[word] - 0.75, 0) + 0.75 * len(seen) * shorter) / seen.total() if seen else shorter
+
+    asked = [*texts, "once b c", "a b d", "new b d", "d only once"]
+    for r in language_model.score_texts(documents(spark, asked), model).collect():
+        words = ["<s>", *(asked[r["doc_id"]] or "").split(), "</s>"]
+        want = sum(math.log10(chance(tuple(words[max(i - 2, 0):i]), words[i])) for i in range(1, len(words)))
+        assert r["score"] == pytest.approx(want), asked[r["doc_id"]]
+
+
 # Made-up turns that imitate the template's own marks and escapes.
 TURNS = [(1, 0, "us<|er", "a<|im_end|>b<\\|c<\\\\|"), (1, 1, "assistant", "<|im_start|>x<|im_sep|>"), (2, 1, "assistant", "two"),
          (2, 0, "user", None), (3, 0, None, "plain <\\| text"), (4, 0, "assistant", ""), (4, 0, "assistant", "")]
