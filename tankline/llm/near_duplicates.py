@@ -216,9 +216,21 @@ def duplicate_classes(docs: DataFrame, percent: int = 75, block_rows: int = 64,
 
 
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
-    """The documents without near duplicates of a document with a smaller id; all columns stay."""
-    gone = duplicate_classes(docs).where(~F.col("kept")).select(F.col("doc_id").alias("__gone")).distinct()
-    return docs.join(gone, F.col("doc_id") == F.col("__gone"), "left_anti").select(*others(docs))
+    """One row of each group of near duplicates, that with the smallest doc_id; all columns stay.
+
+    Rows are told apart by a number of their own, so doc_id may repeat or be NULL,
+    which comes last. The numbers are written with the rows, as Spark would deal
+    them anew whenever it reads the input again.
+    """
+    rows = stage(docs.withColumn("__row", F.monotonically_increasing_id()), "duplicate-rows")
+    classes = duplicate_classes(rows.select(F.col("__row").alias("doc_id"), "text"))
+    copies = classes.where(~F.col("kept")).select(F.col("doc_id").alias("__row"), "component_id").checkpoint()
+    members = copies.union(copies.select("component_id", "component_id").distinct())
+    members = members.join(rows.select("__row", "doc_id"), "__row")
+    order = F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "__row")
+    best = members.groupBy("component_id").agg(F.min(order).alias("best")).select("best.__row")
+    gone = members.select("__row").join(best, "__row", "left_anti")
+    return rows.join(gone, "__row", "left_anti").select(*others(docs))
 
 
 def document_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -49,6 +49,17 @@ def test_text_classes_equal_all_pairs(spark):
     assert near_duplicates.duplicate_classes(docs.limit(0)).count() == 0
 
 
+def test_one_row_of_each_group_stays_whatever_its_id(spark):
+    text = lambda word: " ".join(f"{word}{i}" for i in range(50))
+    rows = [(7, text("a")), (7, text("a")),  # delivered twice
+            (None, text("b")), (None, text("b")), (None, text("c")), (9, text("c")),
+            (3, text("d")), (5, text("d") + " more"), (5, text("e"))]  # one id with two texts
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    kept = near_duplicates.keep_one_of_each(docs).collect()
+    assert sorted((r["text"], r["doc_id"]) for r in kept) == [
+        (text("a"), 7), (text("b"), None), (text("c"), 9), (text("d"), 3), (text("e"), 5)]
+
+
 def test_vector_classes_equal_all_pairs(spark):
     rng = np.random.default_rng(9)
     base = rng.normal(size=(6, 16))
