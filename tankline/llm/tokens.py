@@ -36,6 +36,17 @@ def text_slices(batches: Iterator[pa.RecordBatch], column: str, most_bytes: int
             yield batch.slice(a, b - a)
 
 
+def lower_words(texts: pa.Array) -> pa.Array:
+    """Lower-cases A-Z, except in words with ``<|``: control strings are matched as they are spelt, before lower-casing."""
+    lower, marked = pc.ascii_lower(texts), pc.match_substring(texts, "<|")
+    if not pc.any(marked).as_py():
+        return lower
+    words = pc.ascii_split_whitespace(texts.filter(marked))
+    flat = words.flatten()
+    flat = pc.if_else(pc.match_substring(flat, "<|"), flat, pc.ascii_lower(flat))
+    return pc.replace_with_mask(lower, marked, pc.binary_join(pa.ListArray.from_arrays(words.offsets, flat), " "))
+
+
 class WordTokenizer:
     """Encodes texts word by word and remembers the ids of words.
 
@@ -70,7 +81,7 @@ class WordTokenizer:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids in a row (int32), and for each text the number of ids up to its end; NULL counts as empty."""
-        texts = pc.ascii_lower(pc.fill_null(texts, ""))
+        texts = lower_words(pc.fill_null(texts, ""))
         texts = pc.replace_substring_regex(texts, r"([a-z])([.,])", r"\1 \2")
         lists = pc.ascii_split_whitespace(texts)
         words = lists.flatten().dictionary_encode()

@@ -32,6 +32,15 @@ def test_word_ids_equal_the_librarys(texts):
     assert [x.tolist() for x in word_tokenizer(default_tokenizer()).encode_documents(pa.array(texts))] == library_ids(texts)
 
 
+def test_control_strings_count_only_as_spelt():
+    # Made-up texts around a control string in several spellings.
+    texts = ["a <|ENDOFTEXT|> b", "a <|endoftext|> b", "No\n Mark, HERE.", "X.<|EndOfText|>,Y. <|endoftext|>Z.", None, "<|STARTOFTEXT|>",
+             "A.B<|endoftext|>C.D É<|ENDOFTEXT|>", "<| ENDOFTEXT|>"]
+    ids = word_tokenizer(default_tokenizer()).encode_documents(pa.array(["skipped <|A|>", *texts])[1:])
+    assert [x.tolist() for x in ids] == library_ids(texts)
+    assert len(ids[0]) > len(ids[1]) == 4
+
+
 def documents(spark, texts=TEXTS):
     return spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
 
