@@ -22,7 +22,7 @@ from pyspark.sql.types import StringType
 from tankline.functions.parsing import cast_step
 from tankline.functions.text import clean_whitespace
 
-STEP_TYPES = ("cast", "replace", "default_value", "custom_expr")
+STEP_TYPES = ("cast", "replace", "default_value", "custom_expr", "usd_amount")
 
 
 class SpecError(ValueError):
@@ -96,8 +96,24 @@ def _references(expression: str, names: set[str]) -> bool:
     return any(re.search(rf"(?<![\w.]){re.escape(n)}(?!\w)", expression) for n in names)
 
 
-def apply_steps(df: DataFrame, steps: list[dict]) -> DataFrame:
-    """Apply cast, replace, default_value and custom_expr steps in order.
+def add_usd_amount(df: DataFrame, step: dict, reference_tables: dict | None) -> DataFrame:
+    """A ``usd_amount`` step: the amount times the rate that ``rate_table`` has for the row's currency and date.
+
+    The currency counts as it will be loaded, with its white space cleaned.
+    """
+    from tankline.operators.rates import with_usd_rate
+
+    rates = (reference_tables or {}).get(step["rate_table"])
+    if rates is None:
+        raise SpecError(f"rate table {step['rate_table']!r} not supplied")
+    df = df.withColumn("__code", clean_whitespace(F.col(step.get("currency", "currency"))))
+    df = with_usd_rate(df, rates, "__code", step.get("date", "transaction_date"), "__rate")
+    usd = F.round(F.col(step.get("amount", "total_amount")) * F.col("__rate"), 4).try_cast("decimal(22,4)")
+    return df.withColumn(step["column"], usd).drop("__rate", "__code")
+
+
+def apply_steps(df: DataFrame, steps: list[dict], reference_tables: dict | None = None) -> DataFrame:
+    """Apply cast, replace, default_value, custom_expr and usd_amount steps in order.
 
     Independent consecutive steps are applied in one ``withColumns`` call;
     consecutive replacements on one column become one CASE expression, so a
@@ -140,6 +156,9 @@ def apply_steps(df: DataFrame, steps: list[dict]) -> DataFrame:
                 dtype = df.schema[column].dataType.simpleString()
                 default = F.lit(step["default"]).cast("string").try_cast(dtype)
                 pending[column] = F.coalesce(F.col(column), default)
+        elif kind == "usd_amount":
+            flush()
+            df = add_usd_amount(df, step, reference_tables)
         else:
             expression = step["expression"]
             if column in pending or _references(expression, set(pending)):
@@ -165,10 +184,10 @@ def add_audit_columns(df: DataFrame, as_of: datetime) -> DataFrame:
     })
 
 
-def standardize(df: DataFrame, spec: dict) -> DataFrame:
+def standardize(df: DataFrame, spec: dict, reference_tables: dict | None = None) -> DataFrame:
     """Rename, steps and whitespace cleaning: everything before the gates."""
     df = rename_columns(df, spec.get("rename") or spec.get("column_mappings") or {})
-    df = apply_steps(df, spec.get("steps") or spec.get("transformations") or [])
+    df = apply_steps(df, spec.get("steps") or spec.get("transformations") or [], reference_tables)
     if spec.get("clean_whitespace", True):
         df = clean_string_columns(df)
     return df
@@ -177,11 +196,12 @@ def standardize(df: DataFrame, spec: dict) -> DataFrame:
 def transform(df: DataFrame, spec: dict, as_of: datetime, reference_tables: dict | None = None) -> DataFrame:
     """The full chain: standardize, keep rows passing every gate, add audit columns.
 
-    ``reference_tables`` holds the master tables that foreign-key gates name.
+    ``reference_tables`` holds the tables that the spec names: master data of
+    foreign-key gates and rates of ``usd_amount`` steps.
     """
     from tankline.operators.gates import apply_gates
 
-    df = standardize(df, spec)
+    df = standardize(df, spec, reference_tables)
     df = apply_gates(df, gates_of(spec), reference_tables)
     if spec.get("audit", True):
         df = add_audit_columns(df, as_of)

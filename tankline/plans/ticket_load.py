@@ -44,16 +44,17 @@ def read_feed(spark: SparkSession, feed_path: str, spec: dict | None = None,
     return spread_few_splits(scan_spec(spark, feed_path, spec["extract"], partition_filter))
 
 
-def standardized_tickets(feed: DataFrame, spec: dict | None = None) -> DataFrame:
+def standardized_tickets(feed: DataFrame, spec: dict | None = None, reference_tables: dict | None = None) -> DataFrame:
     """Feed rows renamed, typed, decoded, derived and cleaned, before the gates."""
     spec = spec or ticket_spec()
-    return standardize(feed, spec["transform"])
+    return standardize(feed, spec["transform"], reference_tables)
 
 
-def ticket_rows(feed: DataFrame, as_of: datetime = DEFAULT_AS_OF, spec: dict | None = None) -> DataFrame:
+def ticket_rows(feed: DataFrame, as_of: datetime = DEFAULT_AS_OF, spec: dict | None = None,
+                reference_tables: dict | None = None) -> DataFrame:
     """Feed rows that pass every gate, in the processed table's shape."""
     spec = spec or ticket_spec()
-    return transform(feed, spec["transform"], as_of).select(*TICKET_COLUMNS)
+    return transform(feed, spec["transform"], as_of, reference_tables).select(*TICKET_COLUMNS)
 
 
 def quarantine_rows(feed: DataFrame, as_of: datetime = DEFAULT_AS_OF, spec: dict | None = None) -> DataFrame:
@@ -72,10 +73,12 @@ def run_ticket_load(
     as_of: datetime = DEFAULT_AS_OF,
     partition_filter: dict | None = None,
     spec: dict | None = None,
+    reference_tables: dict | None = None,
 ) -> dict:
     """Full load: write gated rows partitioned by year, month, day and fuel type.
 
-    Only the partitions written are replaced. Returns the run's metrics, which
+    ``reference_tables`` holds the master data and exchange rates that the spec
+    names. Only the partitions written are replaced. Returns the run's metrics, which
     come from the write itself (one Spark job, no recounting).
     """
     spec = spec or ticket_spec()
@@ -84,7 +87,7 @@ def run_ticket_load(
     read_obs, kept_obs = Observation("rows_read"), Observation("rows_kept")
     feed = read_feed(spark, feed_path, spec, partition_filter)
     feed = feed.observe(read_obs, F.count(F.lit(1)).alias("n"))
-    rows = ticket_rows(feed, as_of, spec).observe(kept_obs, F.count(F.lit(1)).alias("n"))
+    rows = ticket_rows(feed, as_of, spec, reference_tables).observe(kept_obs, F.count(F.lit(1)).alias("n"))
     status = "failed"
     try:
         write_parquet(
