@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from tankline.functions.tickets import normalise_port
 from tankline.operators.aggregate import agg_with_distinct
+from tankline.operators.drift import column_drift
 from tankline.operators.monitor import breakdowns, threshold_alerts
+from tankline.operators.series import daily_counts, unusual_days
 from tankline.operators.transform import as_utc
 from tankline.plans import DEFAULT_AS_OF, read_table
 from tankline.plans.ticket_quality import ticket_suite_summary
@@ -160,3 +162,17 @@ def late_arrival_report(spark: SparkSession, tables_dir: str, late_days: int = 7
                 F.max(lag).alias("max_lag_days"),
                 F.count_if(F.col("update_date").isNull()).alias("unparsable_rows")))
 
+
+
+def feed_drift_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per landing month and text column of the raw feed: NULL share, distinct and new values, columns that came or went."""
+    feed = read_table(spark, tables_dir, "ticket_feed")
+    columns = [c for c in feed.columns if c not in ("year", "month", "day")]
+    return column_drift(feed, F.make_date("year", "month", F.lit(1)), columns).withColumnRenamed("period", "month")
+
+
+def carrier_volume_anomalies(spark: SparkSession, tables_dir: str, as_of: datetime = DEFAULT_AS_OF,
+                             window: int = 28, threshold: float = 3.0) -> DataFrame:
+    """Days on which a carrier had far more or far fewer ticket lines than on the days before, silence included."""
+    rows = _tickets(spark, tables_dir).where(F.col("transaction_date") <= F.lit(as_utc(as_of).date()))
+    return unusual_days(daily_counts(rows, "carrier_id", "transaction_date"), "carrier_id", window, threshold)

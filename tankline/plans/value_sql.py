@@ -36,3 +36,59 @@ LEFT JOIN (SELECT landed // 100 AS year, landed % 100 AS month, count(*) AS n FR
                    .replace("SELECT ticket_num AS ticket_id", "SELECT year * 100 + month AS landed, ticket_num AS ticket_id", 1)}
 ) GROUP BY ALL) k USING (year, month)
 """
+
+TICKET_VALUE_MART_SQL = """
+SELECT concat_ws(',', CASE WHEN grouping(month) = 0 THEN 'month' END, CASE WHEN grouping(country_code) = 0 THEN 'country_code' END,
+    CASE WHEN grouping(vessel_type) = 0 THEN 'vessel_type' END, CASE WHEN grouping(fuel_type) = 0 THEN 'fuel_type' END) AS grouped_by,
+  month, country_code, vessel_type, fuel_type, count(*) AS lines, count(DISTINCT ticket_id) AS tickets,
+  count(DISTINCT carrier_id) AS carriers, sum(total_amount_usd)::DECIMAL(32,4) AS total_usd
+FROM (SELECT date_trunc('month', transaction_date)::DATE AS month, c.country_code, v.vessel_type, t.fuel_type, t.ticket_id,
+        t.carrier_id, t.total_amount_usd
+      FROM ticket_loaded t LEFT JOIN carrier_master c USING (carrier_id) LEFT JOIN vessel_master v USING (vessel_id))
+GROUP BY CUBE (month, country_code, vessel_type, fuel_type)
+"""
+
+FEED_DRIFT_REPORT_SQL = """
+WITH p AS (SELECT * FROM (SELECT make_date(year, month, 1) AS landed, * EXCLUDE (year, month, day) FROM ticket_feed)
+           UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(* EXCLUDE landed)))),
+f AS (SELECT *, min(landed) OVER (PARTITION BY column_name, value) AS first FROM p),
+m AS (SELECT landed AS month, column_name, 100.0::DOUBLE * (count(*) - count(value)) / count(*) AS null_percentage,
+        count(DISTINCT value) AS distinct_values, count(DISTINCT value) FILTER (first = landed) AS new_values FROM f GROUP BY ALL)
+SELECT month, column_name, null_percentage, null_percentage - lag(null_percentage) OVER w AS null_change, distinct_values, new_values,
+  CASE WHEN lag(month) OVER w IS NULL THEN 'none'
+       WHEN distinct_values > 0 AND coalesce(max(distinct_values) OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) = 0 THEN 'appeared'
+       WHEN distinct_values = 0 AND lag(distinct_values) OVER w > 0 THEN 'vanished' ELSE 'none' END AS change
+FROM m WINDOW w AS (PARTITION BY column_name ORDER BY month)
+"""
+
+CARRIER_VOLUME_ANOMALIES_SQL = """
+WITH t AS (SELECT carrier_id, transaction_date AS day FROM ticket_loaded
+           WHERE carrier_id IS NOT NULL AND transaction_date <= DATE '2025-01-01'),
+c AS (SELECT carrier_id, unnest(generate_series(min(day), (SELECT max(day) FROM t), INTERVAL 1 DAY))::DATE AS day FROM t GROUP BY carrier_id),
+s AS (SELECT c.carrier_id, c.day, count(t.day) AS lines FROM c LEFT JOIN t ON t.carrier_id = c.carrier_id AND t.day = c.day GROUP BY ALL),
+p AS (SELECT *, count(*) OVER w AS n, avg(lines) OVER w AS expected, stddev_samp(lines) OVER w AS deviation,
+        min(lines) OVER w < max(lines) OVER w AS varied
+      FROM s WINDOW w AS (PARTITION BY carrier_id ORDER BY day ROWS BETWEEN 28 PRECEDING AND 1 PRECEDING))
+SELECT carrier_id, day, lines, expected, deviation, (lines - expected) / deviation AS score,
+  CASE WHEN lines > expected THEN 'high' ELSE 'low' END AS direction
+FROM p WHERE n = 28 AND varied AND abs((lines - expected) / deviation) > 3
+"""
+
+_KEY = "nullif(upper(regexp_replace({0}, '^[\\s\u00a0]+|[\\s\u00a0]+$', '', 'g')), '')"
+_SPACES = "[\\s\u00a0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+"
+_NAME = ("nullif(list_aggregate(list_transform(string_split(trim(regexp_replace({0}, '" + _SPACES + "', ' ', 'g'), ' '), ' '), "
+         "lambda x: upper(x[1]) || lower(x[2:])), 'string_agg', ' '), '')")
+
+CUSTOMER_MASTER_BUILD_SQL = f"""
+WITH e AS (SELECT {_KEY.format("cust_id")} AS customer_id, {_NAME.format("cust_name")} AS name,
+             CASE WHEN regexp_full_match(updated, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}')
+                  THEN TRY_CAST(updated AS TIMESTAMP) AT TIME ZONE 'UTC' END AS updated FROM ticket_feed
+           UNION ALL SELECT {_KEY.format("customer_id")}, {_NAME.format("customer_name")}, updated_at FROM ticket_loaded),
+n AS (SELECT customer_id, name, count(*) AS n FROM e WHERE customer_id IS NOT NULL AND name IS NOT NULL GROUP BY ALL),
+b AS (SELECT customer_id, name, count(*) OVER (PARTITION BY customer_id) AS name_count FROM n
+      QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY n DESC, name) = 1),
+m AS (SELECT customer_id, count(*) AS entries, max(updated) AS last_updated FROM e WHERE customer_id IS NOT NULL GROUP BY ALL)
+SELECT m.customer_id, b.name AS customer_name, coalesce(b.name_count, 0) AS name_count, m.entries, m.last_updated,
+  b.name IS NOT NULL AND count(*) OVER (PARTITION BY b.name) > 1 AS shared_name
+FROM m LEFT JOIN b USING (customer_id)
+"""

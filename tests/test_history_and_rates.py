@@ -10,12 +10,10 @@ from pyspark.sql import functions as F
 
 from tankline.operators.rates import RATE_SCHEMA, with_usd_rate
 from tankline.operators.transform import SpecError
-from tankline.plans import monthly_load, ticket_history, ticket_load, ticket_value, value_sql
+from tankline.plans import monthly_load, ticket_history, ticket_load
 from tankline.session import scratch_path
 from tankline.sources import states
 
-from .conftest import assert_same_rows
-
 D = dt.date.fromisoformat
 
 
@@ -63,12 +61,6 @@ def test_load_spec_takes_a_rate_table(spark, sf):
         ticket_load.ticket_rows(feed, spec=spec)
 
 
-@pytest.mark.parametrize("job,sql", [(ticket_value.ticket_usd_revaluation, value_sql.TICKET_USD_REVALUATION_SQL),
-                                     (ticket_history.ticket_history_merge, value_sql.TICKET_HISTORY_MERGE_SQL)])
-def test_jobs_match_restatements(spark, sf, duck, job, sql):
-    assert_same_rows(job(spark, sf), duck, sql)
-
-
 def version(ticket, minutes, status="Pending", amount=1):
     return (ticket, "L1", minutes and dt.datetime(2024, 1, 30) + dt.timedelta(minutes=minutes * 1000), status, Decimal(amount))
 

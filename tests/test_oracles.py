@@ -2,9 +2,9 @@
 
 import pytest
 
-from tankline.plans import (merge_sql, monitoring_sql, pipeline_triage, profile_sql, quality_sql, record_load,
-                            record_sql, ticket_load, ticket_merge, ticket_monitoring, ticket_profile,
-                            ticket_quality, ticket_sql)
+from tankline.plans import (customer_master, merge_sql, monitoring_sql, pipeline_triage, profile_sql, quality_sql, record_load,
+                            record_sql, ticket_history, ticket_load, ticket_merge, ticket_monitoring, ticket_profile,
+                            ticket_quality, ticket_sql, ticket_value, value_sql)
 
 from .conftest import assert_same_rows
 
@@ -49,6 +49,12 @@ CASES = [
     (ticket_monitoring.voyage_durations, monitoring_sql.VOYAGE_DURATIONS_SQL),
     (ticket_monitoring.fuel_price_monthly, monitoring_sql.FUEL_PRICE_MONTHLY_SQL),
     (ticket_monitoring.late_arrival_report, monitoring_sql.LATE_ARRIVAL_REPORT_SQL),
+    (ticket_value.ticket_usd_revaluation, value_sql.TICKET_USD_REVALUATION_SQL),
+    (ticket_value.ticket_value_mart, value_sql.TICKET_VALUE_MART_SQL),
+    (ticket_history.ticket_history_merge, value_sql.TICKET_HISTORY_MERGE_SQL),
+    (ticket_monitoring.feed_drift_report, value_sql.FEED_DRIFT_REPORT_SQL),
+    (ticket_monitoring.carrier_volume_anomalies, value_sql.CARRIER_VOLUME_ANOMALIES_SQL),
+    (customer_master.customer_master_build, value_sql.CUSTOMER_MASTER_BUILD_SQL),
     (pipeline_triage.classify_failures, pipeline_triage.CLASSIFY_FAILURES_SQL),
     (pipeline_triage.top_root_causes, pipeline_triage.TOP_ROOT_CAUSES_SQL),
     (pipeline_triage.run_success_rates, pipeline_triage.RUN_SUCCESS_RATES_SQL),
@@ -106,7 +112,8 @@ def test_usd_quantiles_rank_tolerance(spark, sf, duck):
 ODD_CASES = [c for c in CASES if c[0].__name__ in {
     "ticket_batch_load", "ticket_full_refresh", "ticket_latest_version", "ticket_change_detection",
     "ticket_deduplicate", "ticket_rule_results", "ticket_suite_summary", "transaction_id_unique",
-    "profile_distinct", "monitor_breakdowns", "classify_failures", "generic_config_load"}]
+    "ticket_usd_revaluation", "ticket_value_mart", "ticket_history_merge", "feed_drift_report",
+    "carrier_volume_anomalies", "customer_master_build", "profile_distinct", "monitor_breakdowns", "classify_failures", "generic_config_load"}]
 
 
 @pytest.fixture(scope="module")
