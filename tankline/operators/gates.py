@@ -57,7 +57,7 @@ def build_gate(g: dict) -> Gate:
         return Gate(g.get("name", f"allowed_values_{c}"), F.col(c).isin(list(g["allowed_values"])))
     if kind == "custom_validation":
         return Gate(g.get("name", "custom_validation"), F.expr(g["expression"]))
-    raise SpecError("referential_integrity gates need master data; use gate_foreign_key")
+    raise SpecError("referential_integrity gates need master data; use add_rejection_reasons or gate_foreign_key")
 
 
 def build_gates(gates: list[dict]) -> list[Gate]:
@@ -86,16 +86,42 @@ def apply_gates(df: DataFrame, gates: list[dict], reference_tables: dict | None
     return df.where(cond)
 
 
-def rejection_reasons(gates: list[dict]) -> Column:
-    """Names of the failed gates, in gate order; empty when the row passes."""
-    built = build_gates(gates)
-    if not built:
+def _failed_names(gates: list[Gate]) -> Column:
+    if not gates:
         return F.array().cast("array<string>")
     return F.array_compact(F.array(*[
-        F.when(~F.coalesce(g.predicate, F.lit(False)), F.lit(g.name)) for g in built
+        F.when(~F.coalesce(g.predicate, F.lit(False)), F.lit(g.name)) for g in gates
     ]))
 
 
+def rejection_reasons(gates: list[dict]) -> Column:
+    """Names of the failed gates, in gate order; empty when the row passes."""
+    return _failed_names(build_gates(gates))
+
+
+def add_rejection_reasons(df: DataFrame, gates: list[dict], reference_tables: dict | None = None,
+                          output: str = "rejection_reasons") -> DataFrame:
+    """Every row with the names of the gates it fails, those on master data included, in gate order.
+
+    A ``referential_integrity`` gate is called ``referential_integrity_<column>``
+    unless the spec names it. No row is lost or repeated, even if a master table
+    lists a key twice.
+    """
+    columns, built = df.columns, []
+    for i, g in enumerate(expand_gates(gates)):
+        if g.get("type") != "referential_integrity":
+            built.append(build_gate(g))
+            continue
+        ref = (reference_tables or {}).get(g["check_table"])
+        if ref is None:
+            raise SpecError(f"master table {g['check_table']!r} not supplied")
+        column, key, known = g["foreign_key"], g.get("reference_key") or g["foreign_key"], f"__known_{i}"
+        keys = ref.select(F.col(key).alias(f"__key_{i}")).distinct().withColumn(known, F.lit(True))
+        df = df.join(keys, df[column] == keys[f"__key_{i}"], "left").drop(f"__key_{i}")
+        built.append(Gate(g.get("name", f"referential_integrity_{column}"), F.col(known)))
+    return df.select(*[c for c in columns if c != output], _failed_names(built).alias(output))
+
+
 def gate_foreign_key(df: DataFrame, master: DataFrame, column: str, master_column: str | None = None) -> DataFrame:
     """Keep rows whose key exists in master data (exact match), as a semi join.
 

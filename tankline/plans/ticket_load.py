@@ -13,7 +13,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tankline.operators.gates import rejection_reasons
+from tankline.operators.gates import add_rejection_reasons
 from tankline.operators.transform import add_audit_columns, gates_of, standardize, transform
 from tankline.operators.transform import standardize_formats as standardize_column
 from tankline.plans import DEFAULT_AS_OF, table_path
@@ -57,12 +57,12 @@ def ticket_rows(feed: DataFrame, as_of: datetime = DEFAULT_AS_OF, spec: dict | N
     return transform(feed, spec["transform"], as_of, reference_tables).select(*TICKET_COLUMNS)
 
 
-def quarantine_rows(feed: DataFrame, as_of: datetime = DEFAULT_AS_OF, spec: dict | None = None) -> DataFrame:
+def quarantine_rows(feed: DataFrame, as_of: datetime = DEFAULT_AS_OF, spec: dict | None = None,
+                    reference_tables: dict | None = None) -> DataFrame:
     """Every standardized row with the names of the gates it fails and ``is_valid``."""
     spec = spec or ticket_spec()
-    std = standardized_tickets(feed, spec)
-    reasons = rejection_reasons(gates_of(spec["transform"]))
-    out = add_audit_columns(std, as_of).select(*TICKET_COLUMNS, reasons.alias("rejection_reasons"))
+    std = add_audit_columns(standardized_tickets(feed, spec, reference_tables), as_of)
+    out = add_rejection_reasons(std, gates_of(spec["transform"]), reference_tables).select(*TICKET_COLUMNS, "rejection_reasons")
     return out.withColumn("is_valid", F.size("rejection_reasons") == 0)
 
 

@@ -1,5 +1,6 @@
 """DuckDB statements that state what the revaluation, history, mart and master-data jobs compute (test oracles)."""
 
+from tankline.plans.merge_sql import TICKET_FULL_REFRESH_SQL
 from tankline.plans.ticket_sql import TICKET_BATCH_SQL
 
 # The rates of the bundled table usd_rates.
@@ -92,3 +93,10 @@ SELECT m.customer_id, b.name AS customer_name, coalesce(b.name_count, 0) AS name
   b.name IS NOT NULL AND count(*) OVER (PARTITION BY b.name) > 1 AS shared_name
 FROM m LEFT JOIN b USING (customer_id)
 """
+
+# Facts of the star schema without their keys, which no statement can foresee.
+TICKET_STAR_FACTS_SQL = f"""
+SELECT l.ticket_id, l.transaction_id, l.carrier_id, c.country_code, l.vessel_id, v.vessel_type, l.origin_port, l.destination_port,
+  l.transaction_date, l.fuel_type, l.quantity, l.total_amount_usd
+FROM ({TICKET_FULL_REFRESH_SQL}) l JOIN carrier_master c USING (carrier_id) JOIN vessel_master v USING (vessel_id)
+"""
