@@ -1,4 +1,4 @@
-"""Incremental merges on plain Parquet: high-water marks, upserts and change detection.
+"""Incremental merges: high-water marks, upserts, change detection and merges into catalog tables.
 
 Keys match null-safely (NULL equals NULL), so reruns are idempotent even for
 rows with missing key parts. Newest-row-per-key uses ``max_by`` aggregation,
@@ -8,16 +8,16 @@ third of all rows never lands whole in one task.
 
 from __future__ import annotations
 
-import json
 from dataclasses import dataclass
 from datetime import datetime, timedelta, timezone
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tankline.operators.transform import as_utc
-from tankline.session import scratch_path, stage
+from tankline.session import stage
+from tankline.sources.states import Target, partitions_of, publish, rows_of_partitions
 
 
 def key_condition(left: DataFrame, right: DataFrame, keys: list[str], right_prefix: str = "") -> Column:
@@ -157,7 +157,7 @@ def reconcile(source: DataFrame, target: DataFrame, keys: list[str], measure: st
     return s_tot.crossJoin(t_tot).crossJoin(k)
 
 
-# ---------------------------------------------------------------- staged partition replacement
+# ---------------------------------------------------------------- merges into tables with states
 
 
 @dataclass
@@ -165,113 +165,26 @@ class MergeReport:
     status: str
     rows_processed: int = 0
     partitions_rewritten: int = 0
-    partitions_cleared: int = 0
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(p)
+def merge_into(target: Target, batch: DataFrame, keys: list[str], partition_by: list[str]) -> MergeReport:
+    """Upsert ``batch`` into a partitioned table, rewriting only the partitions it touches.
 
-
-def _partition_dir(path: str, partition_by: list[str], values: tuple) -> str:
-    def enc(v):
-        if v is None:
-            return "__HIVE_DEFAULT_PARTITION__"
-        s = str(v)
-        return "".join(c if c.isalnum() or c in " -_.~" else "%{:02X}".format(ord(c)) for c in s)
-    return path.rstrip("/") + "/" + "/".join(f"{c}={enc(v)}" for c, v in zip(partition_by, values))
-
-
-PENDING_SWAP = "_pending_swap"  # a folder in the target that readers skip, as its name starts with _
-
-
-def _record_swap(spark: SparkSession, target_path: str, swap: dict) -> None:
-    rows = spark.createDataFrame([(json.dumps(swap),)], "value string").coalesce(1)
-    rows.write.mode("overwrite").text(f"{target_path}/{PENDING_SWAP}")
-
-
-def swap_partitions(spark: SparkSession, target_path: str, staged_path: str, partition_by: list[str],
-                    emptied: list[tuple], compression: str = "snappy") -> None:
-    """Replace the partitions that staged rows belong to, and clear the ``emptied`` ones.
-
-    What is to be done is recorded in the target first. If the run is stopped
-    halfway, ``finish_swap`` does it again from the staged rows, which must still
-    be there; until then readers may see old and new partitions side by side.
-    """
-    _record_swap(spark, target_path, {
-        "staged": staged_path, "partition_by": partition_by, "compression": compression,
-        "emptied": [_partition_dir(target_path, partition_by, values) for values in emptied]})
-    finish_swap(spark, target_path)
-
-
-def finish_swap(spark: SparkSession, target_path: str) -> None:
-    """Carry out the swap recorded in a target, if there is one. Doing so twice changes nothing."""
-    from tankline.sources.sinks import write_parquet
-
-    record = f"{target_path}/{PENDING_SWAP}"
-    # A record without the mark of a finished write was cut off before its swap began, or after it ended.
-    if not path_exists(spark, f"{record}/_SUCCESS"):
-        return
-    swap = json.loads(spark.read.text(record).first()["value"])
-    if not swap:
-        return
-    rows = spark.read.parquet(swap["staged"])
-    write_parquet(rows, target_path, mode="overwrite", partition_by=swap["partition_by"],
-                  compression=swap["compression"], partition_overwrite="dynamic")
-    nothing = spark.createDataFrame([], rows.drop(*swap["partition_by"]).schema)
-    for folder in swap["emptied"]:
-        nothing.write.mode("overwrite").option("compression", swap["compression"]).parquet(folder)
-    _record_swap(spark, target_path, {})
-
-
-def open_target(spark: SparkSession, target_path: str) -> DataFrame | None:
-    """A merge target, after finishing what an interrupted merge left to do; None if there is none."""
-    if not path_exists(spark, target_path):
-        return None
-    finish_swap(spark, target_path)
-    return spark.read.option("mergeSchema", "true").parquet(target_path)
-
-
-def replace_partitions(spark: SparkSession, target_path: str, target: DataFrame, batch: DataFrame,
-                       keys: list[str], partition_by: list[str], compression: str = "snappy") -> MergeReport:
-    """Upsert ``batch`` into a partitioned Parquet target, rewriting only touched partitions.
-
-    Touched partitions are those of the batch and of the target rows it
-    replaces (a key may move between partitions). Their new contents are
-    staged and then swapped in (``swap_partitions``). A touched partition left
-    with no rows is overwritten with an empty file set. Only the list of
+    These are the partitions of the batch and of the rows it replaces, as a key may
+    move between partitions. All others keep their files. The table changes in one
+    step at the end; a merge that stops before leaves it as it was. Only the list of
     touched partitions reaches the driver.
     """
-    batch = batch.select(*[c for c in target.columns if c in batch.columns],
-                         *[c for c in batch.columns if c not in target.columns])
+    spark = batch.sparkSession
     batch = stage(spark, batch, "merge_batch")
-    batch_keys = batch.select(*[F.col(k).alias(f"__b_{k}") for k in keys]).distinct()
-    # One pass over the target's key and partition columns: per partition, its rows and how many
-    # of them the batch replaces. Only partitions with replaced rows are kept (a small table).
-    marked = target.select(*partition_by, *keys).join(
-        batch_keys.withColumn("__hit", F.lit(True)), key_condition(target, batch_keys, keys, "__b_"), "left")
-    t = (marked.groupBy(*[F.col(c).alias(f"__t_{c}") for c in partition_by])
-         .agg(F.count(F.lit(1)).alias("t"), F.count_if(F.col("__hit").isNotNull()).alias("r"))
-         .where(F.col("r") > 0))
-    b = batch.groupBy(*[F.col(c).alias(f"__b_{c}") for c in partition_by]).agg(F.count(F.lit(1)).alias("b"))
-    on = reduce(lambda x, y: x & y, [b[f"__b_{c}"].eqNullSafe(t[f"__t_{c}"]) for c in partition_by])
-    per_part = b.join(t, on, "full_outer").select(
-        *[F.when(F.col("b").isNotNull(), F.col(f"__b_{c}")).otherwise(F.col(f"__t_{c}")).alias(c)
-          for c in partition_by], "b", "r", "t")
-    stats = per_part.collect()  # one row per touched partition: bounded by the partition count
-    if not stats:
+    current = target.read(spark)
+    touched = partitions_of(batch, partition_by)
+    if current is not None:
+        touched |= partitions_of(_rows_of_batch(current.select(*{*partition_by, *keys}), batch, keys), partition_by)
+    if not touched:
         return MergeReport("no_changes")
-    touched = spark.createDataFrame([tuple(r[c] for c in partition_by) for r in stats],
-                                    target.select(*partition_by).schema)
-    in_touched = target.join(F.broadcast(touched), [target[c].eqNullSafe(touched[c]) for c in partition_by],
-                             "left_semi")
-    kept = in_touched.join(batch_keys, key_condition(in_touched, batch_keys, keys, "__b_"), "left_anti")
-    new_content = kept.unionByName(batch, allowMissingColumns=True)
-    emptied = [tuple(r[c] for c in partition_by) for r in stats if not r["b"] and r["r"] and r["t"] == r["r"]]
-    staged = scratch_path(spark, "merge")
-    new_content.write.parquet(staged)
-    swap_partitions(spark, target_path, staged, partition_by, emptied, compression)
-    n_batch = sum(r["b"] or 0 for r in stats)
-    return MergeReport("success", int(n_batch), len(stats), len(emptied))
+    rows = batch
+    if current is not None:
+        rows = upsert(rows_of_partitions(current, partition_by, touched), batch, keys)
+    publish(rows, target.name, target.folder, partition_by, changed=touched)
+    return MergeReport("success", batch.count(), len(touched))

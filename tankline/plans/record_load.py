@@ -13,6 +13,7 @@ from tankline.plans import DEFAULT_AS_OF, table_path
 from tankline.session import scratch_path
 from tankline.sources.files import scan_spec
 from tankline.sources.sinks import write_parquet
+from tankline.sources.states import Target
 from tankline.specs import load_spec
 
 LOADED_COLUMNS = ["id", "customer_id", "new_col_name", "amount", "status", "country", "age", "created",
@@ -36,8 +37,8 @@ def run_record_load(spark: SparkSession, source_path: str, target_path: str, as_
     return int(written.get.get("n", 0))
 
 
-def read_back(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
-    df = spark.read.option("mergeSchema", "true").parquet(path)
+def in_order(df: DataFrame, columns: list[str]) -> DataFrame:
+    """The table with these of its columns first."""
     return df.select(*[c for c in columns if c in df.columns], *[c for c in df.columns if c not in columns])
 
 
@@ -47,7 +48,7 @@ def merge_source(spark: SparkSession, source_path: str, spec: dict | None = None
     return rename_columns(spark.read.parquet(source_path), spec["cdc"]["rename"])
 
 
-def run_record_incremental(spark: SparkSession, source: DataFrame, target_path: str,
+def run_record_incremental(spark: SparkSession, source: DataFrame, target: Target,
                            as_of: datetime = DEFAULT_AS_OF, lookback_hours: float = 24,
                            spec: dict | None = None) -> dict:
     """Upsert rows newer than the target's mark into the target, on (id, customer_id).
@@ -57,28 +58,21 @@ def run_record_incremental(spark: SparkSession, source: DataFrame, target_path:
     """
     spec = spec or load_spec("record_pipeline")
     cdc, parts = spec["cdc"], spec["load"]["partition_by"]
-    target = M.open_target(spark, target_path)
-    mark = M.high_water_mark(target, cdc["timestamp_column"]) if target is not None else None
+    current = target.read(spark)
+    mark = M.high_water_mark(current, cdc["timestamp_column"]) if current is not None else None
     batch = M.changes_since(source, cdc["timestamp_column"], mark, as_of, lookback_hours)
     batch = M.tag_changes(batch, as_of, "UPSERT")
-    if target is None:
-        write_parquet(batch, target_path, partition_by=parts, partition_overwrite="dynamic")
-        return {"status": "success"}
-    report = M.replace_partitions(spark, target_path, target, batch, cdc["keys"], parts)
+    report = M.merge_into(target, batch, cdc["keys"], parts)
     return {"status": report.status, "rows_processed": report.rows_processed}
 
 
-def run_record_transform_merge(spark: SparkSession, source_path: str, target_path: str,
+def run_record_transform_merge(spark: SparkSession, source_path: str, target: Target,
                                as_of: datetime = DEFAULT_AS_OF, spec: dict | None = None) -> dict:
     """Extract every record, rename and clean it, stamp it, and merge it into the target."""
     spec = spec or load_spec("record_pipeline")
     cdc, parts = spec["cdc"], spec["load"]["partition_by"]
     source = add_audit_columns(clean_string_columns(merge_source(spark, source_path, spec)), as_of)
-    target = M.open_target(spark, target_path)
-    if target is None:
-        write_parquet(source, target_path, partition_by=parts, partition_overwrite="dynamic")
-        return {"status": "success"}
-    report = M.replace_partitions(spark, target_path, target, source, cdc["keys"], parts)
+    report = M.merge_into(target, source, cdc["keys"], parts)
     return {"status": report.status, "rows_processed": report.rows_processed}
 
 
@@ -86,4 +80,4 @@ def generic_config_load(spark: SparkSession, tables_dir: str, as_of: datetime =
     """One landing month of records, loaded by the declarative spec into a fresh target."""
     target = scratch_path(spark, "record_load")
     run_record_load(spark, table_path(tables_dir, "record_feed"), target, as_of)
-    return read_back(spark, target, LOADED_COLUMNS)
+    return in_order(spark.read.parquet(target), LOADED_COLUMNS)

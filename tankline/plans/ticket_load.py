@@ -137,20 +137,15 @@ def run_logged_load(spark: SparkSession, feed_path: str, target_path: str, log_p
 CHANGE_COLUMNS = {"cdc_timestamp": "timestamp", "cdc_operation": "string"}
 
 
-def read_tickets(spark: SparkSession, path: str, merge_schema: bool = True,
-                 change_columns: bool = False) -> DataFrame:
-    """A processed ticket table written by these jobs, in canonical column order.
+def in_ticket_order(df: DataFrame, change_columns: bool = False) -> DataFrame:
+    """A processed ticket table with its columns in canonical order.
 
-    Schemas are merged across files by default: partitions rewritten by a
-    merge carry change columns that older partitions lack (NULL there). A
-    table written by one load has one schema and can skip the footer merge.
+    With ``change_columns`` it also has those that merges add; they are NULL if no
+    merge has written to the table yet.
     """
-    df = spark.read.option("mergeSchema", str(merge_schema).lower()).parquet(path)
     if change_columns:
-        # A target no merge has written to yet has no change columns: they are NULL for its rows.
         df = df.withColumns({c: F.lit(None).cast(t) for c, t in CHANGE_COLUMNS.items() if c not in df.columns})
-    cols = [c for c in TICKET_COLUMNS if c in df.columns] + [c for c in df.columns if c not in TICKET_COLUMNS]
-    return df.select(*cols)
+    return df.select(*[c for c in TICKET_COLUMNS if c in df.columns], *[c for c in df.columns if c not in TICKET_COLUMNS])
 
 
 # ---------------------------------------------------------------- jobs over a tables folder
@@ -160,7 +155,7 @@ def ticket_batch_load(spark: SparkSession, tables_dir: str, as_of: datetime = DE
     """Full load of the feed into a fresh partitioned target; returns the target as written."""
     target = scratch_path(spark, "ticket_batch_load")
     run_ticket_load(spark, table_path(tables_dir, "ticket_feed"), target, as_of)
-    return read_tickets(spark, target, merge_schema=False)
+    return in_ticket_order(spark.read.parquet(target))
 
 
 def load_run_metrics(spark: SparkSession, tables_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:

@@ -1,9 +1,9 @@
 """Incremental ticket loads: high-water-mark upserts, refreshes, replays and change reports.
 
-The processed ticket table is a Parquet folder partitioned by year, month,
-day and fuel type. Each run transforms and gates its batch exactly like the
-full load, keeps the newest version per line, and rewrites only the
-partitions the batch touches (staged by Spark's commit protocol).
+The processed ticket table is a catalog table partitioned by year, month, day
+and fuel type, which changes from one state to the next in a single step. Each
+run transforms and gates its batch exactly like the full load, keeps the newest
+version per line, and rewrites only the partitions the batch touches.
 """
 
 from __future__ import annotations
@@ -18,20 +18,15 @@ from tankline.functions.tickets import LINE_KEY, PARTITION_COLUMNS, VERSION_COLU
 from tankline.operators import merge as M
 from tankline.operators.transform import as_utc, transform
 from tankline.plans import DEFAULT_AS_OF, read_table, table_path
-from tankline.plans.ticket_load import (TICKET_COLUMNS, read_feed, read_tickets, ticket_rows, ticket_spec)
-from tankline.session import scratch_path, stage
-from tankline.sources.sinks import write_parquet
+from tankline.plans.ticket_load import TICKET_COLUMNS, in_ticket_order, read_feed, ticket_rows, ticket_spec
+from tankline.session import stage
+from tankline.sources.states import Target, publish, scratch_target
 
 MERGE_MODES = {"upsert": "UPSERT", "insert_only": "INSERT", "update_only": "UPDATE"}
 COMPARED_COLUMNS = ["transaction_date", "carrier_id", "vessel_id", "origin_port", "destination_port", "fuel_type",
                     "quantity", "quantity_unit", "price_per_unit", "total_amount", "currency", "transaction_status"]
 
 
-def read_target(spark: SparkSession, target_path: str) -> DataFrame | None:
-    """The current target, or None if it does not exist. Other read errors propagate."""
-    return M.open_target(spark, target_path)
-
-
 def newest_versions(rows: DataFrame) -> DataFrame:
     return M.latest_per_key(rows, LINE_KEY, VERSION_COLUMN)
 
@@ -39,7 +34,7 @@ def newest_versions(rows: DataFrame) -> DataFrame:
 def run_ticket_incremental(
     spark: SparkSession,
     feed: DataFrame,
-    target_path: str,
+    target: Target,
     as_of: datetime = DEFAULT_AS_OF,
     lookback_hours: float = 24,
     overlap_hours: float = 0,
@@ -50,11 +45,11 @@ def run_ticket_incremental(
     """Run one incremental ticket load and report it.
 
     Returns status ``success``, ``no_changes`` or ``failed`` with row counts.
-    A failure leaves the target as it was, or leaves a recorded swap that the
-    next run finishes; it is re-raised unless ``raise_errors`` is False.
+    A failure leaves the target as it was; it is re-raised unless
+    ``raise_errors`` is False.
     """
     try:
-        return _incremental_load(spark, feed, target_path, as_of, lookback_hours, overlap_hours, merge_mode,
+        return _incremental_load(spark, feed, target, as_of, lookback_hours, overlap_hours, merge_mode,
                                  only_newer)
     except Exception as exc:
         if raise_errors:
@@ -65,7 +60,7 @@ def run_ticket_incremental(
 def _incremental_load(
     spark: SparkSession,
     feed: DataFrame,
-    target_path: str,
+    target: Target,
     as_of: datetime,
     lookback_hours: float,
     overlap_hours: float,
@@ -82,58 +77,40 @@ def _incremental_load(
     if merge_mode not in MERGE_MODES:
         raise ValueError(f"unknown merge mode {merge_mode!r}")
     spec = ticket_spec()
-    target = read_target(spark, target_path)
-    if target is not None and not target.columns:
-        target = None
-    mark = M.high_water_mark(target, VERSION_COLUMN) if target is not None else None
+    current = target.read(spark)
+    mark = M.high_water_mark(current, VERSION_COLUMN) if current is not None else None
     rows = ticket_rows(feed, as_of, spec)
     batch = newest_versions(M.changes_since(rows, VERSION_COLUMN, mark, as_of, lookback_hours, overlap_hours))
-    compared = target is not None and (only_newer or overlap_hours)
-    if target is None or compared:  # the merge itself stages what it is given
+    compared = current is not None and (only_newer or overlap_hours)
+    if compared:  # the merge itself stages what it is given
         batch = stage(spark, batch, "ticket_batch")
     report = {"status": "failed", "rows_processed": 0, "mark": mark}
     if compared:
-        latest = M.latest_in_target(target, batch, LINE_KEY, VERSION_COLUMN)
+        latest = M.latest_in_target(current, batch, LINE_KEY, VERSION_COLUMN)
         judged = batch.join(latest, M.key_condition(batch, latest, LINE_KEY, "__t_"), "left")
         c = judged.agg(F.count_if(F.col("__t_latest").isNull()).alias("inserted"),
                        F.count_if(F.col(VERSION_COLUMN) >= F.col("__t_latest")).alias("replaced"),
                        F.count_if(F.col(VERSION_COLUMN) < F.col("__t_latest")).alias("skipped")).collect()[0]
         report.update(inserted=c["inserted"], replaced=c["replaced"], skipped_older=c["skipped"])
-        batch = M.not_older_than_target(target, batch, LINE_KEY, VERSION_COLUMN)
-    if target is not None and merge_mode == "insert_only":
-        batch = M.new_only(target, batch, LINE_KEY)
-    elif target is not None and merge_mode == "update_only":
-        batch = M.existing_only(target, batch, LINE_KEY)
+        batch = M.not_older_than_target(current, batch, LINE_KEY, VERSION_COLUMN)
+    if current is not None and merge_mode == "insert_only":
+        batch = M.new_only(current, batch, LINE_KEY)
+    elif current is not None and merge_mode == "update_only":
+        batch = M.existing_only(current, batch, LINE_KEY)
     batch = M.tag_changes(batch, as_of, MERGE_MODES[merge_mode])
-    if target is None:
-        n = batch.count()
-        if n == 0:
-            report["status"] = "no_changes"
-            return report
-        write_parquet(batch, target_path, mode="overwrite", partition_by=PARTITION_COLUMNS,
-                      partition_overwrite="dynamic")
-        report.update(status="success", rows_processed=n)
-        return report
-    result = M.replace_partitions(spark, target_path, target, batch, LINE_KEY, PARTITION_COLUMNS)
-    report.update(status=result.status, rows_processed=result.rows_processed,
-                  partitions_rewritten=result.partitions_rewritten, partitions_cleared=result.partitions_cleared)
+    result = M.merge_into(target, batch, LINE_KEY, PARTITION_COLUMNS)
+    report.update(status=result.status, rows_processed=result.rows_processed, partitions_rewritten=result.partitions_rewritten)
     return report
 
 
-def run_full_refresh(spark: SparkSession, feed: DataFrame, target_path: str, as_of: datetime = DEFAULT_AS_OF) -> dict:
+def run_full_refresh(spark: SparkSession, feed: DataFrame, target: Target, as_of: datetime = DEFAULT_AS_OF) -> dict:
     """Rebuild the target from the whole feed, ignoring any mark.
 
-    The rebuild is staged, then swapped in together with the clearing of old
-    partitions that have no rows any more, so nothing of the old target
-    survives. A swap that is interrupted is finished by the next run.
+    The new content is written once, beside the old one, and takes its place in one
+    step; nothing of the old target survives.
     """
-    staged = scratch_path(spark, "ticket_refresh")
-    newest_versions(ticket_rows(feed, as_of)).write.parquet(staged)
-    rows, old = spark.read.parquet(staged), read_target(spark, target_path)
-    parts = lambda df: {tuple(r) for r in df.select(*PARTITION_COLUMNS).distinct().collect()}
-    emptied = parts(old) - parts(rows) if old is not None and old.columns else set()
-    M.swap_partitions(spark, target_path, staged, PARTITION_COLUMNS, sorted(emptied, key=repr))
-    return {"status": "success", "rows_processed": rows.count(), "partitions_cleared": len(emptied)}
+    publish(newest_versions(ticket_rows(feed, as_of)), target.name, target.folder, PARTITION_COLUMNS)
+    return {"status": "success", "rows_processed": target.read(spark).count()}
 
 
 def landed_rows(feed: DataFrame, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
@@ -184,7 +161,7 @@ def backfill_result(feed: DataFrame, lookback_hours: float = 24, rows: DataFrame
     return final.withColumn("cdc_operation", F.lit("UPSERT"))
 
 
-def replay_daily_loads(spark: SparkSession, feed: DataFrame, target_path: str, lookback_hours: float = 24) -> list[dict]:
+def replay_daily_loads(spark: SparkSession, feed: DataFrame, target: Target, lookback_hours: float = 24) -> list[dict]:
     """Run one incremental load per landing date, in order, each committing a target state.
 
     This is what a daily schedule does; rerunning any date's load is a no-op
@@ -196,7 +173,7 @@ def replay_daily_loads(spark: SparkSession, feed: DataFrame, target_path: str, l
     for d in dates:
         as_of = datetime(d.year, d.month, d.day) + timedelta(days=1)
         landed = feed.where(F.make_date("year", "month", "day") <= F.lit(d))
-        reports.append(run_ticket_incremental(spark, landed, target_path, as_utc(as_of), lookback_hours))
+        reports.append(run_ticket_incremental(spark, landed, target, as_utc(as_of), lookback_hours))
     return reports
 
 
@@ -205,9 +182,9 @@ def replay_daily_loads(spark: SparkSession, feed: DataFrame, target_path: str, l
 
 def ticket_full_refresh(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Rebuild the processed table from the whole feed; one row per line, newest version."""
-    target = scratch_path(spark, "ticket_target")
+    target = scratch_target(spark, "ticket_refresh")
     run_full_refresh(spark, read_feed(spark, table_path(tables_dir, "ticket_feed")), target, as_of)
-    return read_tickets(spark, target, merge_schema=False)
+    return in_ticket_order(target.read(spark))
 
 
 def ticket_backfill_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:

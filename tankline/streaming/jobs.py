@@ -14,7 +14,8 @@ from tankline.operators import merge as M
 from tankline.plans import DEFAULT_AS_OF
 from tankline.plans.ticket_load import quarantine_rows, ticket_rows, ticket_spec
 from tankline.plans.ticket_quality import ticket_suite
-from tankline.sources.sinks import write_parquet
+from tankline.session import path_exists
+from tankline.sources.states import Target
 
 
 def file_stream(spark: SparkSession, path: str, schema: str, file_format: str = "parquet",
@@ -44,7 +45,7 @@ def run_until_done(query: StreamingQuery) -> None:
 # ---------------------------------------------------------------- upsert
 
 
-def upsert_newest(spark: SparkSession, rows: DataFrame, target_path: str) -> dict:
+def upsert_newest(spark: SparkSession, rows: DataFrame, target: Target) -> dict:
     """Merge rows into the target so each incoming line ends with exactly one row, its newest version.
 
     The target's rows of the incoming lines compete with the incoming rows:
@@ -54,17 +55,13 @@ def upsert_newest(spark: SparkSession, rows: DataFrame, target_path: str) -> dic
     delivery is safe, and the result does not depend on how the stream is cut.
     """
     incoming = rows.withColumn("__src", F.lit(1))
-    target = M.open_target(spark, target_path)
-    if target is None:
-        winners = M.latest_per_key(incoming, LINE_KEY, _version_then_source()).drop("__src")
-        write_parquet(winners, target_path, partition_by=PARTITION_COLUMNS, partition_overwrite="dynamic")
-        return {"status": "success"}
-    keys = incoming.select(*[F.col(k).alias(f"__b_{k}") for k in LINE_KEY]).distinct()
-    current = (target.join(keys, M.key_condition(target, keys, LINE_KEY, "__b_"), "left_semi")
-               .withColumn("__src", F.lit(0)))
-    candidates = current.unionByName(incoming.select(*current.columns))
+    current, candidates = target.read(spark), incoming
+    if current is not None:
+        keys = incoming.select(*[F.col(k).alias(f"__b_{k}") for k in LINE_KEY]).distinct()
+        current = current.join(keys, M.key_condition(current, keys, LINE_KEY, "__b_"), "left_semi").withColumn("__src", F.lit(0))
+        candidates = current.unionByName(incoming, allowMissingColumns=True)
     winners = M.latest_per_key(candidates, LINE_KEY, _version_then_source()).drop("__src")
-    report = M.replace_partitions(spark, target_path, target, winners, LINE_KEY, PARTITION_COLUMNS)
+    report = M.merge_into(target, winners, LINE_KEY, PARTITION_COLUMNS)
     return {"status": report.status, "rows_processed": report.rows_processed}
 
 
@@ -73,11 +70,11 @@ def _version_then_source():
     return F.struct(v.isNotNull().alias("present"), v.alias("version"), F.col("__src").alias("incoming"))
 
 
-def stream_upsert(spark: SparkSession, feed: DataFrame, target_path: str, checkpoint: str,
+def stream_upsert(spark: SparkSession, feed: DataFrame, target: Target, checkpoint: str,
                   as_of: datetime = DEFAULT_AS_OF) -> None:
     """Keep the processed table current from a feed stream; each micro-batch is gated and merged."""
     def merge_batch(batch_df: DataFrame, batch_id: int) -> None:
-        upsert_newest(batch_df.sparkSession, ticket_rows(batch_df, as_of), target_path)
+        upsert_newest(batch_df.sparkSession, ticket_rows(batch_df, as_of), target)
 
     q = (feed.writeStream.foreachBatch(merge_batch).option("checkpointLocation", checkpoint)
          .trigger(availableNow=True).start())
@@ -119,7 +116,7 @@ def quarantine_output_schema(spark: SparkSession):
 def read_quarantine_outputs(spark: SparkSession, output_dir: str) -> tuple[DataFrame, DataFrame]:
     """(loadable rows, quarantined rows) written by ``stream_quarantine``; an empty sink reads as no rows."""
     schema = quarantine_output_schema(spark)
-    return tuple(spark.read.schema(schema).parquet(f"{output_dir}/{name}") if M.path_exists(
+    return tuple(spark.read.schema(schema).parquet(f"{output_dir}/{name}") if path_exists(
         spark, f"{output_dir}/{name}") else spark.createDataFrame([], schema) for name in ("load", "quarantine"))
 
 
@@ -188,7 +185,7 @@ def stream_redelivery_dedup(feed: DataFrame, output_path: str, checkpoint: str,
         spark = batch.sparkSession
         rows = batch.dropDuplicates().withColumn("row_hash", F.xxhash64(*columns))
         clock = batch.agg(F.max(parse_utc_timestamp(F.col("updated"))).alias("seen_until"))
-        if M.path_exists(spark, output_path):
+        if path_exists(spark, output_path):
             schema = rows.withColumn("seen_until", F.current_timestamp()).withColumn("batch_id", F.lit(0).cast("long")).schema
             written = spark.read.schema(schema).parquet(output_path).where(F.col("batch_id") < batch_id)
             clock = clock.union(written.agg(F.max("seen_until"))).agg(F.max("seen_until").alias("seen_until"))

@@ -4,10 +4,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tankline.operators import merge as M
-from tankline.plans.ticket_load import ticket_spec
-from tankline.plans.ticket_merge import backfill_result, read_target, replay_daily_loads
-from tankline.session import scratch_path
-from tankline.sources import sinks
+from tankline.plans.ticket_load import ticket_rows, ticket_spec
+from tankline.plans.ticket_merge import backfill_result, replay_daily_loads
+from tankline.sources import states
 
 from .conftest import rows_of_spark
 
@@ -37,10 +36,10 @@ def _feed(spark):
 
 def test_closed_form_equals_daily_replay(spark):
     feed = _feed(spark)
-    target = scratch_path(spark, "replay")
+    target = states.scratch_target(spark, "replay")
     reports = replay_daily_loads(spark, feed, target)
     assert len(reports) == 5
-    replayed = read_target(spark, target)
+    replayed = target.read(spark)
     cols = ["ticket_id", "transaction_id", "total_amount", "updated_at", "cdc_timestamp"]
     closed = backfill_result(feed)
     assert rows_of_spark(replayed, cols) == rows_of_spark(closed, cols)
@@ -51,54 +50,43 @@ def test_closed_form_equals_daily_replay(spark):
 
 def test_rerunning_a_date_changes_nothing(spark):
     feed = _feed(spark)
-    target = scratch_path(spark, "replay_twice")
+    target = states.scratch_target(spark, "replay_twice")
     replay_daily_loads(spark, feed, target)
-    before = rows_of_spark(read_target(spark, target))
+    before = rows_of_spark(target.read(spark))
     again = replay_daily_loads(spark, feed.where(F.col("day") <= 3), target)
     assert all(r["status"] == "no_changes" for r in again)
-    assert rows_of_spark(read_target(spark, target)) == before
+    assert rows_of_spark(target.read(spark)) == before
 
 
 def test_unreadable_target_is_reported_not_replaced(spark, tmp_path):
     from tankline.plans.ticket_merge import run_ticket_incremental
 
-    target = tmp_path / "target"
-    target.mkdir()
-    junk = target / "part-00000.parquet"
+    target = states.scratch_target(spark, "unreadable")
+    junk = tmp_path / "part-00000.parquet"
     junk.write_bytes(b"not parquet")  # made-up corrupt file for the test
-    report = run_ticket_incremental(spark, _feed(spark), str(target), raise_errors=False)
+    columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in ticket_rows(_feed(spark)).schema)
+    spark.sql(f"CREATE TABLE {target.name} ({columns}) USING parquet LOCATION '{tmp_path}'")
+    report = run_ticket_incremental(spark, _feed(spark), target, raise_errors=False)
     assert report["status"] == "failed"
     assert junk.read_bytes() == b"not parquet"
 
 
-@pytest.mark.parametrize("stop", ["before writing", "before clearing", "before closing the record"])
-def test_interrupted_merge_is_finished_by_the_next_run(spark, monkeypatch, stop):
-    path, columns = scratch_path(spark, "interrupted"), "k int, p string, v int"
-    rows = spark.createDataFrame([(1, "a", 0), (2, "a", 0), (3, "b", 0)], columns)
-    sinks.write_parquet(rows, path, partition_by=["p"])
-    batch = spark.createDataFrame([(3, "a", 1)], columns)  # moves a row, so that partition b becomes empty
-    write, record = sinks.write_parquet, M._record_swap
-
-    def stopped_write(*args, **options):
-        if stop == "before clearing":
-            write(*args, **options)
-        raise RuntimeError("stopped")
-
-    def stopped_record(session, target, swap):
-        if not swap:
-            raise RuntimeError("stopped")
-        record(session, target, swap)
-
-    if stop == "before closing the record":
-        monkeypatch.setattr(M, "_record_swap", stopped_record)
-    else:
-        monkeypatch.setattr(sinks, "write_parquet", stopped_write)
-    with pytest.raises(RuntimeError, match="stopped"):
-        M.replace_partitions(spark, path, M.open_target(spark, path), batch, ["k"], ["p"])
-    monkeypatch.undo()
-    for _ in range(2):
-        got = {(r["k"], r["p"], r["v"]) for r in M.open_target(spark, path).collect()}
-        assert got == {(1, "a", 0), (2, "a", 0), (3, "a", 1)}
+@pytest.mark.parametrize("stop", ["write_parquet", "_register", None])
+def test_merge_changes_the_table_at_once_or_not_at_all(spark, monkeypatch, stop):
+    """A row moves, so that its old partition becomes empty; the merge may stop at any step."""
+    target, columns = states.scratch_target(spark, "merged"), "k int, p string, v int"
+    rows = [(1, "a", 0), (2, "a", 0), (3, "b (c), d&e", 0), (4, "true", 0)]
+    states.publish(spark.createDataFrame(rows, columns), target.name, target.folder, ["p"])
+    content = lambda: sorted((r["k"], r["p"], r["v"]) for r in target.read(spark).collect())
+    batch = spark.createDataFrame([(3, "a", 1)], columns)
+    if stop:
+        monkeypatch.setattr(states, stop, lambda *a, **k: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            M.merge_into(target, batch, ["k"], ["p"])
+        assert content() == sorted(rows)
+        monkeypatch.undo()
+    report = M.merge_into(target, batch, ["k"], ["p"])
+    assert content() == [(1, "a", 0), (2, "a", 0), (3, "a", 1), (4, "true", 0)] and report.partitions_rewritten == 2
 
 
 def test_small_batches_do_not_shuffle_the_target(spark):
