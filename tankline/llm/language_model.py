@@ -32,7 +32,7 @@ from tankline.session import scratch_path
 
 START, END = 1, 2  # stand before the first and after the last word of a text
 DISCOUNT = 0.75
-FLUSH = 4_000_000  # tokens that a task counts at once
+FLUSH = 2_000_000  # tokens that a task counts at once
 SAMPLE = 20_000  # texts from which the ranges of the trie's files are estimated
 
 
@@ -62,7 +62,7 @@ def _count_words(docs: DataFrame) -> DataFrame:
     """(token, n) over all texts."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, "text", 16 << 20):
+        for batch in text_slices(batches, "text", 4 << 20):
             token, n = np.unique(token_ids(batch.column("text"))[0], return_counts=True)
             yield pa.record_batch([pa.array(token), pa.array(n)], ["token", "n"])
 
