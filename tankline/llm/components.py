@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tankline.llm.frames import checkpointed
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """Rows (node, component) for every node of ``links`` (a, b); a component is named by its smallest node.
@@ -17,7 +19,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     checkpoint folder between rounds, and minima are combined before the shuffle.
     """
     edges = links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
-    edges = edges.checkpoint()
+    edges = checkpointed(edges)
     while not _settled(edges):
         low = edges.groupBy("a").agg(F.min("b").alias("low"))
         moved = edges.join(low, "a").where("b <> low").select(F.col("b").alias("a"), F.col("low").alias("b"))
@@ -25,7 +27,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         both = edges.union(edges.select("b", "a"))
         low = both.groupBy("a").agg(F.min("b").alias("low")).select("a", F.least("a", "low").alias("low"))
         edges = both.where("b > a").join(low, "a").select(F.col("b").alias("a"), F.col("low").alias("b"))
-        edges = edges.distinct().checkpoint()
+        edges = checkpointed(edges.distinct())
     top = edges.select(F.col("b").alias("node")).distinct().select("node", F.col("node").alias("component"))
     return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).union(top)
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import gc
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tankline.session import scratch_path
@@ -17,6 +19,18 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """The rows in the shared checkpoint folder, for jobs of many small steps.
+
+    Spark keeps the shuffle files of earlier steps until the garbage collectors find
+    that nothing refers to them, which can take long on the driver. So both are run.
+    """
+    out = df.checkpoint()
+    gc.collect()
+    df.sparkSession.sparkContext._jvm.System.gc()
+    return out
+
+
 def stage(df: DataFrame, name: str) -> DataFrame:
     """Writes the rows to a new folder under the shared checkpoint folder and reads them back.
 

@@ -7,9 +7,11 @@ tables of 6 hashes for the price of 84 hashes instead of 1,176. Two sets with a
 similarity of 0.75 share a table with probability 0.999, and sets that share
 little do so hardly ever.
 
-Documents that share a table are candidates. They are gathered into groups, whose
-documents are compared on their full sets, block by block, so that no task holds
-a large group. Pairs that other links already connect may be left out; no link
+Documents that share a table are candidates. They are gathered into groups. Large
+groups can hang together by chance, through a passage that all share. So within these
+the MinHashes, which take little room, first tell which documents may be similar at
+all, and groups fall apart into those. What is left is compared on full sets, block
+by block, so that no task holds a large group. Pairs that other links already connect may be left out; no link
 that connects anything is missed.
 """
 
@@ -22,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tankline.llm.components import connected_components, spanning_links, table_links
+from tankline.llm.components import connected_components, in_block_pairs, spanning_links, table_links
 from tankline.llm.frames import others, stage
 from tankline.llm.tokens import text_slices
 from tankline.llm.words import Words, distinct, mix, runs
@@ -30,6 +32,7 @@ from tankline.plans import read_table
 
 SHINGLE = 5
 KEYS, HASHES = 14, 3  # keys in each of the two collections, and MinHashes per key
+SPREAD = 5  # standard deviations that an estimate from MinHashes may lie below the true similarity
 
 
 def shingle_sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -52,7 +55,7 @@ def shingle_sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _sketch(docs: DataFrame) -> DataFrame:
-    """Per document: doc_id, n_shingles, two fingerprints of the set, and the keys of both collections."""
+    """Per document: doc_id, n_shingles, two fingerprints of the set, the keys of both collections, and 16 bits of each MinHash."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         factor = mix(np.arange(2 * KEYS * HASHES, dtype=np.uint64), 11) | np.uint64(1)
@@ -64,19 +67,22 @@ def _sketch(docs: DataFrame) -> DataFrame:
             total = lambda x: np.add.reduceat(x, at) if len(at) else x[:0]
             prints = np.zeros((2, len(n)), np.uint64)
             keys = np.zeros((len(n), 2 * KEYS), np.uint64)
+            marks = np.zeros((len(n), 2 * KEYS * HASHES), np.uint16)
             prints[:, some] = total(sets), total(mix(sets, 5))
             for k in range(2 * KEYS):
                 for h in range(HASHES if len(at) else 0):
                     low = np.minimum.reduceat(sets * factor[k * HASHES + h], at)
                     keys[some, k] = mix(keys[some, k] + low, h)
+                    marks[some, k * HASHES + h] = mix(low) >> np.uint64(48)
             lists = [pa.ListArray.from_arrays(pa.array(np.arange(len(n) + 1) * KEYS, pa.int32()),
                                               pa.array(part.ravel().view(np.int64)))
                      for part in (keys[:, :KEYS].copy(), keys[:, KEYS:].copy())]
-            yield pa.record_batch([batch.column("doc_id"), pa.array(n), *map(pa.array, prints.view(np.int64)), *lists],
-                                  ["doc_id", "n_shingles", "print_1", "print_2", "left_keys", "right_keys"])
+            marks = pa.array([row.tobytes() for row in marks], pa.binary())
+            yield pa.record_batch([batch.column("doc_id"), pa.array(n), *map(pa.array, prints.view(np.int64)), *lists, marks],
+                                  ["doc_id", "n_shingles", "print_1", "print_2", "left_keys", "right_keys", "marks"])
 
     return docs.select("doc_id", "text").mapInArrow(
-        run, "doc_id long, n_shingles long, print_1 long, print_2 long, left_keys array<long>, right_keys array<long>")
+        run, "doc_id long, n_shingles long, print_1 long, print_2 long, left_keys array<long>, right_keys array<long>, marks binary")
 
 
 def _candidates(classes: DataFrame) -> DataFrame:
@@ -100,6 +106,31 @@ def _candidates(classes: DataFrame) -> DataFrame:
     return table_links(tables).union(lead.where("node <> lead"))
 
 
+def _likely_links(batch: pa.Table, percent: int) -> pa.Table:
+    """Links that connect the documents of one pair of blocks whose MinHashes allow that they are similar."""
+    node, block = batch.column("node").to_numpy(), batch.column("block").to_numpy()
+    marks = np.frombuffer(b"".join(batch.column("marks").to_pylist()), np.uint16).reshape(len(node), -1)
+    equal = np.zeros((len(node), len(node)), np.uint16)
+    for column in marks.T:
+        equal += column[:, None] == column[None, :]
+    share, n = percent / 100, marks.shape[1]
+    likely = np.triu(equal >= n * share - SPREAD * np.sqrt(n * share * (1 - share)), 1)
+    if batch.column("low")[0] != batch.column("high")[0]:
+        likely &= block[:, None] != block[None, :]
+    keep = np.array(spanning_links(*(x.tolist() for x in np.nonzero(likely)), len(node)), np.int64).reshape(-1, 2)
+    return pa.table({"a": node[keep[:, 0]], "b": node[keep[:, 1]]})
+
+
+def _likely_groups(groups: DataFrame, classes: DataFrame, percent: int, block_rows: int, rows_at_once: int = 1024) -> DataFrame:
+    """The groups (node, component), those of more than ``block_rows`` cut down to documents that may be similar."""
+    large = groups.groupBy("component").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > block_rows).select("component")
+    members = groups.join(large, "component").join(classes.select("node", "marks"), "node").withColumn("one", F.lit(1))
+    pairs = in_block_pairs(members, "one", rows_at_once // 2, rows_at_once // 2)
+    links = pairs.groupBy("component", "low", "high").applyInArrow(lambda t: _likely_links(t, percent), "a long, b long")
+    return groups.join(large, "component", "left_anti").select("node", "component").union(
+        connected_components(links).select("node", "component"))
+
+
 def _compare(batch: pa.Table, percent: int) -> pa.Table:
     """Links that connect what similarity connects among the documents of one pair of blocks."""
     sets, ends = shingle_sets(batch.column("text").combine_chunks())
@@ -202,9 +233,10 @@ def duplicate_classes(docs: DataFrame, percent: int = 75, block_rows: int = 64,
     some = sketch.where("n_shingles > 0")
     same = ["n_shingles", "print_1", "print_2"]
     classes = some.groupBy(*same).agg(F.min("doc_id").alias("node"))
-    classes = classes.join(some.select("doc_id", *same, "left_keys", "right_keys"), same).where("doc_id = node")
+    classes = classes.join(some.select("doc_id", *same, "left_keys", "right_keys", "marks"), same).where("doc_id = node")
     classes = classes.dropDuplicates([*same, "node"]).checkpoint()
     groups = connected_components(_candidates(classes)).checkpoint()
+    groups = _likely_groups(groups, classes, percent, block_rows).checkpoint()
 
     members = groups.join(classes.groupBy("node").agg(F.sum("n_shingles").alias("n")), "node")
     links = _group_links(docs, members, percent, block_rows, block_shingles)

@@ -80,3 +80,18 @@ def test_components_of_a_long_path(spark):
     links = spark.range(1, 300).selectExpr("(id * 37) % 307 a", "((id + 1) * 37) % 307 b")
     found = {r["component"] for r in connected_components(links).collect()}
     assert len(found) == 1
+
+
+def test_a_shared_passage_costs_no_comparison_of_texts(spark, monkeypatch):
+    """Documents that are alike by a third hang together through tables, but their texts are not dealt out."""
+    rng = random.Random(2)
+    passage = " ".join(f"p{i}" for i in range(120))
+    own = lambda: " ".join(f"w{rng.randrange(10 ** 9)}" for _ in range(100))
+    texts = [f"{passage} {own()}" for _ in range(600)]
+    texts += [texts[0] + " more", texts[1] + " more"]
+    sent = []
+    compare = near_duplicates._group_links
+    monkeypatch.setattr(near_duplicates, "_group_links", lambda docs, members, *a: sent.append(members.count()) or compare(docs, members, *a))
+    rows = near_duplicates.duplicate_classes(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r["doc_id"] for r in rows if not r["kept"]} == {600, 601}
+    assert sent[0] < 30
