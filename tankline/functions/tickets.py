@@ -33,24 +33,9 @@ VALID_CURRENCIES = ["USD", "EUR", "GBP", "JPY", "CNY"]
 # Allowed transaction status names (decoded form).
 VALID_STATUSES = ["Pending", "Completed", "Cancelled", "Refunded", "In Transit", "Delivered"]
 
-# Source-system codes and the names they decode to; any other value passes through.
-FUEL_CODES = {
-    "CRUDE": "Crude Oil",
-    "GASOLINE": "Gasoline",
-    "DIESEL": "Diesel",
-    "LNG": "Liquefied Natural Gas",
-    "LPG": "Liquefied Petroleum Gas",
-    "JET_FUEL": "Jet Fuel",
-}
-STATUS_CODES = {"P": "Pending", "C": "Completed", "X": "Cancelled", "R": "Refunded"}
-UNIT_CODES = {"BBL": "Barrels", "MT": "Metric Tons", "M3": "Cubic Meters", "GAL": "Gallons"}
-CURRENCY_CODES = {"USD": "USD", "US$": "USD", "$": "USD"}
-
 # Inclusive plausibility bounds of a ticket line.
 QUANTITY_RANGE = (Decimal("0.01"), Decimal("5000000"))
 PRICE_RANGE = (Decimal("0.01"), Decimal("10000"))
-TOTAL_RANGE = (Decimal("0.01"), Decimal("50000000"))
-YEAR_RANGE = (2020, 2030)
 
 # Columns a ticket line cannot be loaded without, in feed order.
 REQUIRED_COLUMNS = [
@@ -68,9 +53,6 @@ REQUIRED_COLUMNS = [
     "transaction_status",
 ]
 
-# Conversion rates to USD applied by the load; other currencies are taken 1:1.
-USD_RATES = {"EUR": Decimal("1.10"), "GBP": Decimal("1.25")}
-
 # A port is three to five capital letters.
 PORT_PATTERN = r"^[A-Z]{3,5}$"
 
@@ -80,21 +62,6 @@ VERSION_COLUMN = "updated_at"
 PARTITION_COLUMNS = ["year", "month", "day", "fuel_type"]
 
 
-def usd_rate(currency: Column, rates: dict[str, Decimal] | None = None) -> Column:
-    """DECIMAL(3,2) rate converting an amount in ``currency`` to USD."""
-    rates = USD_RATES if rates is None else rates
-    expr = None
-    for code, rate in rates.items():
-        expr = (F if expr is None else expr).when(currency == code, F.lit(rate))
-    one = F.lit(Decimal("1.00"))
-    return one if expr is None else expr.otherwise(one)
-
-
-def to_usd(amount: Column, currency: Column) -> Column:
-    """Amount in USD; with a DECIMAL(18,2) amount the result is DECIMAL(22,4)."""
-    return amount * usd_rate(currency)
-
-
 def normalise_port(c: Column) -> Column:
     """Trimmed, upper-cased port code."""
     return F.upper(F.trim(c))
