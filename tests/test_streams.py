@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from tankline.plans.ticket_load import quarantine_rows
 from tankline.session import scratch_path
+from tankline.sources.states import scratch_target
 from tankline.streaming import jobs as S
 
 from .conftest import rows_of_spark
@@ -16,19 +17,20 @@ def _deliver(feed, landing, days):
 
 def test_upsert_restart_equals_single_run(spark):
     feed = _feed(spark)
-    landing, target, ckpt = (scratch_path(spark, n) for n in ("landing", "target", "ckpt"))
+    landing, ckpt = (scratch_path(spark, n) for n in ("landing", "ckpt"))
+    target, once_target = (scratch_target(spark, n) for n in ("streamed", "streamed_once"))
     _deliver(feed, landing, [1, 2, 3])
     S.stream_upsert(spark, S.feed_stream(spark, landing, 1), target, ckpt)
     _deliver(feed, landing, [4, 5])
     S.stream_upsert(spark, S.feed_stream(spark, landing, 1), target, ckpt)
     S.stream_upsert(spark, S.feed_stream(spark, landing, 1), target, ckpt)  # nothing new: no change
 
-    once_landing, once_target = scratch_path(spark, "landing1"), scratch_path(spark, "target1")
+    once_landing = scratch_path(spark, "landing1")
     _deliver(feed, once_landing, [1, 2, 3, 4, 5])
     S.stream_upsert(spark, S.feed_stream(spark, once_landing), once_target, scratch_path(spark, "ckpt1"))
     cols = ["ticket_id", "transaction_id", "total_amount", "updated_at"]
-    assert rows_of_spark(spark.read.parquet(target), cols) == rows_of_spark(spark.read.parquet(once_target), cols)
-    latest = {r["ticket_id"]: float(r["total_amount"]) for r in spark.read.parquet(target).collect()}
+    assert rows_of_spark(target.read(spark), cols) == rows_of_spark(once_target.read(spark), cols)
+    latest = {r["ticket_id"]: float(r["total_amount"]) for r in target.read(spark).collect()}
     assert latest["TKT-1"] == 120.0 and "TKT-3" in latest
 
 
