@@ -22,8 +22,8 @@ from tankline.plans import read_table
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents that pass the base limits and that the voting rules together hold to be good."""
-    return judge_quality(docs).where("kept").select(*others(docs))
+    """Documents that the voting rules together hold to be good, short ones too, if they have words and repeat few."""
+    return judge_quality(docs, min_words=1).where("kept").select(*others(docs))
 
 
 def civil_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -50,6 +50,16 @@ def test_rules_reject_junk_and_keep_clean_text(spark):
     assert quality_rules.judge_quality(docs.limit(0)).count() == 0
 
 
+def test_good_votes_outweigh_a_single_doubt(spark):
+    """Clean texts with a symbol in every sixth word stay; the same texts in capitals with marks everywhere go."""
+    clean = [plain_text(i) for i in range(200)]
+    table = [" ".join(w + "|" * (k % 6 == 0) for k, w in enumerate(plain_text(900 + i).split())) for i in range(10)]
+    junk = [t.upper().replace(" ", "!! ") for t in table]
+    rows = quality_rules.judge_quality(documents(spark, clean + table + junk)).collect()
+    assert {sum(v < 0 for v in r["votes"]) for r in rows if 200 <= r["doc_id"] < 210} == {1}
+    assert {r["doc_id"] for r in rows if r["kept"]} == set(range(210))
+
+
 def test_additive_model_learns_an_interaction():
     import numpy as np
 
