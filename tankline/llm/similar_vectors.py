@@ -11,9 +11,11 @@ whose confidence bound reaches the limit are computed exactly.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,6 +32,19 @@ def rotation(size: int, number: int) -> np.ndarray:
     return q * np.sign(np.diag(r))
 
 
+@lru_cache(2)
+def _key_rotations(size: int) -> np.ndarray:
+    """As many columns of random rotations as all tables' keys have bits."""
+    return np.hstack([rotation(size, 1 + i) for i in range(-(-TABLES * KEY_BITS // size))])[:, :TABLES * KEY_BITS]
+
+
+def table_keys(vectors: pa.Array, size: int) -> np.ndarray:
+    """A key for each vector and table; vectors of different sizes never share one."""
+    bits = (unit_rows(vectors, size) @ _key_rotations(size) > 0).reshape(-1, TABLES, KEY_BITS)
+    table = np.arange(TABLES, dtype=np.int64) + size * TABLES
+    return bits @ (1 << np.arange(KEY_BITS, dtype=np.int64)) + (table << KEY_BITS)
+
+
 def unit_rows(vectors: pa.Array, size: int) -> np.ndarray:
     """Vectors of that size without NULLs, in double precision and of length 1."""
     x = vectors.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(-1, size)
@@ -62,9 +77,9 @@ def estimates(x: np.ndarray, spread: float = 5.0) -> tuple[np.ndarray, np.ndarra
     return inner / factor[:, None], error[:, None] + spread * step[None, :] / 2 / factor[:, None]
 
 
-def _compare(rows: pa.Table, size: int, cosine: float) -> pa.Table:
+def _compare(rows: pa.Table, cosine: float) -> pa.Table:
     """Of one pair of blocks: (a, NULL, copies linked with a), and links (a, b, 0) that connect what is connected."""
-    x = unit_rows(rows.column("vector").combine_chunks(), size)
+    x = unit_rows(rows.column("vector").combine_chunks(), len(rows.column("vector")[0]))
     node, block, copies = (rows.column(c).to_numpy() for c in ("node", "block", "copies"))
     estimate, error = estimates(x)
     likely = np.triu((estimate + error >= cosine) | (estimate + error >= cosine).T, 1)
@@ -87,46 +102,47 @@ def _compare(rows: pa.Table, size: int, cosine: float) -> pa.Table:
 def similar_vectors(vectors: DataFrame, cosine: float = 0.95, block_rows: int = 64) -> DataFrame:
     """One row per vector: vec_id, n_links, component_id, kept.
 
-    Vectors are linked if their cosine in double precision reaches ``cosine``.
-    ``component_id`` is the smallest vec_id that links reach; only that vector is
-    ``kept``. Equal vectors are compared with others once for all. Vectors that
-    are NULL, zero, of another size than most, or hold NULL or non-finite
-    numbers link with nothing.
+    Vectors are linked if they have the same size and their cosine in double
+    precision reaches ``cosine``. ``component_id`` is the smallest vec_id that links
+    reach; only vectors with that id are ``kept``. Equal vectors are compared with
+    others once for all. Vectors that are NULL, zero, or hold NULL or non-finite
+    numbers link with nothing. If a vec_id occurs with several vectors, each row is
+    compared by its own. A vector without an id links with nothing either.
     """
-    size = vectors.where("size(embedding) > 0").agg(F.mode(F.size("embedding"), True)).first()[0] or 1
-    sound = F.expr(f"size(embedding) = {size} and forall(embedding, v -> v is not null and not isnan(v)"
+    sound = F.expr("size(embedding) > 0 and forall(embedding, v -> v is not null and not isnan(v)"
                    " and abs(v) < double('Infinity')) and exists(embedding, v -> v <> 0)")
     rows = vectors.select("vec_id", F.when(sound, F.col("embedding").cast("array<double>")).alias("vector"))
-    rows = stage(rows.withColumn("print", F.xxhash64("vector")), "vectors")
+    rows = stage(rows.withColumn("node", F.xxhash64("vector")), "vectors")
     some = rows.where("vector is not null and vec_id is not null")
-    classes = some.groupBy("print").agg(F.min("vec_id").alias("node"), F.count(F.lit(1)).alias("copies"))
-    first = classes.join(some, [classes["print"] == some["print"], classes["node"] == some["vec_id"]])
+    classes = some.groupBy("node").agg(F.min("vec_id").alias("lowest"), F.count(F.lit(1)).alias("copies")).checkpoint()
+    first = classes.join(some.withColumnRenamed("vec_id", "lowest"), ["node", "lowest"])
     first = first.select("node", "copies", "vector").dropDuplicates(["node"]).checkpoint()
 
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        turns = np.hstack([rotation(size, 1 + i) for i in range(-(-TABLES * KEY_BITS // size))])[:, :TABLES * KEY_BITS]
-        places = 1 << np.arange(KEY_BITS, dtype=np.int64)
         for batch in batches:
-            for part in (batch.slice(i, 2048) for i in range(0, batch.num_rows, 2048)):
-                bits = (unit_rows(part.column("vector"), size) @ turns > 0).reshape(-1, TABLES, KEY_BITS)
-                table = (bits @ places) + (np.arange(TABLES, dtype=np.int64) << KEY_BITS)
-                yield pa.record_batch([pa.array(np.repeat(part.column("node").to_numpy(), TABLES)),
-                                       pa.array(table.ravel())], ["node", "key"])
+            sizes = pc.list_value_length(batch.column("vector"))
+            for size in pc.unique(sizes).to_pylist():
+                same = batch.filter(pc.equal(sizes, size))
+                for part in (same.slice(i, 2048) for i in range(0, same.num_rows, 2048)):
+                    yield pa.record_batch([pa.array(np.repeat(part.column("node").to_numpy(), TABLES)),
+                                           pa.array(table_keys(part.column("vector"), size).ravel())], ["node", "key"])
 
     tables = first.select("node", "vector").mapInArrow(keys, "node long, key long")
     groups = connected_components(table_links(tables))
     pairs = in_block_pairs(first.join(groups, "node").withColumn("one", F.lit(1)), "one", block_rows, block_rows)
     found = pairs.groupBy("component", "low", "high").applyInArrow(
-        lambda t: _compare(t, size, cosine), "a long, b long, n long").checkpoint()
+        lambda t: _compare(t, cosine), "a long, b long, n long").checkpoint()
 
     counts = found.groupBy(F.col("a").alias("node")).agg(F.sum("n").alias("others"))
     parts = connected_components(found.where("b is not null").select("a", "b"))
-    known = (classes.join(counts, "node", "left").join(parts, "node", "left")
-             .select("print", (F.col("copies") - 1 + F.coalesce("others", F.lit(0))).alias("n_links"),
-                     F.coalesce("component", "node").alias("component_id")))
-    out = some.select("vec_id", "print").join(known, "print").select("vec_id", "n_links", "component_id")
+    known = classes.join(counts, "node", "left").join(parts, "node", "left").select(
+        "node", "lowest", (F.col("copies") - 1 + F.coalesce("others", F.lit(0))).alias("n_links"),
+        F.coalesce("component", "node").alias("component"))
+    reached = known.groupBy("component").agg(F.min("lowest").alias("component_id"))
+    out = some.select("vec_id", "node").join(known.join(reached, "component"), "node")
     alone = rows.where("vector is null or vec_id is null").select("vec_id", F.lit(0).cast("long"), F.col("vec_id"))
-    return out.union(alone).withColumn("kept", F.col("vec_id") == F.col("component_id"))
+    return (out.select("vec_id", "n_links", "component_id").union(alone)
+            .withColumn("kept", F.col("vec_id") == F.col("component_id")))
 
 
 def embedding_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -76,6 +76,17 @@ def test_vector_classes_equal_all_pairs(spark):
     assert {r["vec_id"]: (r["n_links"], r["component_id"]) for r in out.collect()} == want
 
 
+def test_vectors_of_several_sizes_and_repeated_ids(spark):
+    a, b = [1.0, 2.0, 3.0], [3.0, -1.0, 0.5, 2.0]
+    rows = [(9, a), (4, a), (7, b), (5, [2 * v for v in b]), (5, [-v for v in a]), (6, [-2.0, -4.0, -6.1]), (8, [1.0]), (3, [2.0]),
+            (None, a), (2, None)]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = sorted(((r["vec_id"] or -1), r["n_links"], r["component_id"]) for r in similar_vectors.similar_vectors(vectors).collect())
+    assert [f[:2] for f in found] == [(-1, 0), (2, 0), (3, 1), (4, 1), (5, 1), (5, 1), (6, 1), (7, 1), (8, 1), (9, 1)]
+    assert [f[2] for f in found] == [None, 2, 3, 4, 5, 5, 5, 5, 3, 4]
+    assert similar_vectors.similar_vectors(vectors.limit(0)).count() == 0
+
+
 def test_components_of_a_long_path(spark):
     links = spark.range(1, 300).selectExpr("(id * 37) % 307 a", "((id + 1) * 37) % 307 b")
     found = {r["component"] for r in connected_components(links).collect()}
