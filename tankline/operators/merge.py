@@ -167,9 +167,27 @@ class MergeReport:
     partitions_rewritten: int = 0
 
 
-def merge_into(target: Target, batch: DataFrame, keys: list[str], partition_by: list[str]) -> MergeReport:
+def newest_of_both(target: DataFrame, batch: DataFrame, keys: list[str], ts_column: str) -> DataFrame:
+    """``upsert``, but each key of the batch gets its newest row of both sides; on a tie the batch's.
+
+    NULL counts as the oldest time.
+    """
+    v = F.col(ts_column)
+    order = F.struct(v.isNotNull().alias("present"), v.alias("version"), F.col("__incoming").alias("incoming"))
+    both = _rows_of_batch(target, batch, keys).withColumn("__incoming", F.lit(0)).unionByName(
+        batch.withColumn("__incoming", F.lit(1)), allowMissingColumns=True)
+    batch_keys = batch.select(*[F.col(k).alias(f"__b_{k}") for k in keys])
+    kept = target.join(batch_keys, key_condition(target, batch_keys, keys, "__b_"), "left_anti")
+    return kept.unionByName(latest_per_key(both, keys, order).drop("__incoming"), allowMissingColumns=True)
+
+
+def merge_into(target: Target, batch: DataFrame, keys: list[str], partition_by: list[str],
+               newest_by: str | None = None) -> MergeReport:
     """Upsert ``batch`` into a partitioned table, rewriting only the partitions it touches.
 
+    With ``newest_by``, a timestamp column, rows of the table that are newer than the
+    batch's stay, as in ``newest_of_both``; the batch must then have one row per key.
+
     These are the partitions of the batch and of the rows it replaces, as a key may
     move between partitions. All others keep their files. The table changes in one
     step at the end; a merge that stops before leaves it as it was. Only the list of
@@ -185,6 +203,7 @@ def merge_into(target: Target, batch: DataFrame, keys: list[str], partition_by:
         return MergeReport("no_changes")
     rows = batch
     if current is not None:
-        rows = upsert(rows_of_partitions(current, partition_by, touched), batch, keys)
+        rows = rows_of_partitions(current, partition_by, touched)
+        rows = newest_of_both(rows, batch, keys, newest_by) if newest_by else upsert(rows, batch, keys)
     publish(rows, target.name, target.folder, partition_by, changed=touched)
     return MergeReport("success", batch.count(), len(touched))

@@ -45,7 +45,7 @@ def run_until_done(query: StreamingQuery) -> None:
 # ---------------------------------------------------------------- upsert
 
 
-def upsert_newest(spark: SparkSession, rows: DataFrame, target: Target) -> dict:
+def upsert_newest(rows: DataFrame, target: Target) -> dict:
     """Merge rows into the target so each incoming line ends with exactly one row, its newest version.
 
     The target's rows of the incoming lines compete with the incoming rows:
@@ -54,27 +54,16 @@ def upsert_newest(spark: SparkSession, rows: DataFrame, target: Target) -> dict:
     untouched. Replaying a batch rewrites the same rows, so at-least-once
     delivery is safe, and the result does not depend on how the stream is cut.
     """
-    incoming = rows.withColumn("__src", F.lit(1))
-    current, candidates = target.read(spark), incoming
-    if current is not None:
-        keys = incoming.select(*[F.col(k).alias(f"__b_{k}") for k in LINE_KEY]).distinct()
-        current = current.join(keys, M.key_condition(current, keys, LINE_KEY, "__b_"), "left_semi").withColumn("__src", F.lit(0))
-        candidates = current.unionByName(incoming, allowMissingColumns=True)
-    winners = M.latest_per_key(candidates, LINE_KEY, _version_then_source()).drop("__src")
-    report = M.merge_into(target, winners, LINE_KEY, PARTITION_COLUMNS)
+    newest = M.latest_per_key(rows, LINE_KEY, VERSION_COLUMN)
+    report = M.merge_into(target, newest, LINE_KEY, PARTITION_COLUMNS, newest_by=VERSION_COLUMN)
     return {"status": report.status, "rows_processed": report.rows_processed}
 
 
-def _version_then_source():
-    v = F.col(VERSION_COLUMN)
-    return F.struct(v.isNotNull().alias("present"), v.alias("version"), F.col("__src").alias("incoming"))
-
-
 def stream_upsert(spark: SparkSession, feed: DataFrame, target: Target, checkpoint: str,
                   as_of: datetime = DEFAULT_AS_OF) -> None:
     """Keep the processed table current from a feed stream; each micro-batch is gated and merged."""
     def merge_batch(batch_df: DataFrame, batch_id: int) -> None:
-        upsert_newest(batch_df.sparkSession, ticket_rows(batch_df, as_of), target)
+        upsert_newest(ticket_rows(batch_df, as_of), target)
 
     q = (feed.writeStream.foreachBatch(merge_batch).option("checkpointLocation", checkpoint)
          .trigger(availableNow=True).start())
