@@ -2,8 +2,11 @@
 
 import math
 
+import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from tankline import session
 from tankline.plans import read_table
 from tankline.plans.ticket_io import StagePipeline, catalog_table_roundtrip, ticket_file_sizing
 from tankline.session import scratch_path
@@ -51,3 +54,15 @@ def test_stage_pipeline_reports_counts(spark):
     report = pipe.run()
     assert report == {"status": "success", "rows_extracted": 10, "rows_loaded": 5}
     assert spark.read.parquet(out).count() == 5
+
+
+def test_generated_methods_stay_small_enough_to_compile(spark, monkeypatch):
+    """Both writers keep to the limit while they write, and the session's own setting returns even after a failure."""
+    before, seen = spark.conf.get(session.METHOD_LIMIT), []
+    write = DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda *a, **k: (seen.append(spark.conf.get(session.METHOD_LIMIT)), write(*a, **k)))
+    write_parquet(spark.range(3), session.scratch_path(spark, "small"))
+    session.stage(spark, spark.range(3), "small")
+    with pytest.raises(Exception, match="stopped"):
+        session.stage(spark, spark.range(3).select(F.raise_error(F.lit("stopped")).cast("int").alias("x")), "small")
+    assert seen == ["8000"] * 3 and spark.conf.get(session.METHOD_LIMIT) == before
