@@ -14,7 +14,7 @@ from tankline.operators import merge as M
 from tankline.plans import DEFAULT_AS_OF
 from tankline.plans.ticket_load import quarantine_rows, ticket_rows, ticket_spec
 from tankline.plans.ticket_quality import ticket_suite
-from tankline.session import path_exists
+from tankline.session import compilable_code, path_exists
 from tankline.sources.states import Target
 
 
@@ -85,9 +85,10 @@ def stream_quarantine(spark: SparkSession, feed: DataFrame, output_dir: str, che
         rows = quarantine_rows(batch_df, as_of).withColumn("batch_id", F.lit(batch_id))
         rows = rows.persist()
         try:
-            for name, cond in (("load", F.col("is_valid")), ("quarantine", ~F.col("is_valid"))):
-                (rows.where(cond).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-                 .partitionBy("batch_id").parquet(f"{output_dir}/{name}"))
+            with compilable_code(batch_df.sparkSession):
+                for name, cond in (("load", F.col("is_valid")), ("quarantine", ~F.col("is_valid"))):
+                    (rows.where(cond).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+                     .partitionBy("batch_id").parquet(f"{output_dir}/{name}"))
         finally:
             rows.unpersist()
 
